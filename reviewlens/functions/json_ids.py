@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # A run of printable ASCII, one short-escape control character, or a run of anything else.
 _RUNS = r"[ -~]+|[\t\n\r\x08\x0c]|[^ -~\t\n\r\x08\x0c]+"
-_PRINTABLE_ONLY = r"^[ -~]*$"
+_PRINTABLE_ONLY = r"\A[ -~]*\z"
 
 
 def _escape_printable(c: Column) -> Column:
