@@ -1,0 +1,26 @@
+"""Reading Parquet footers on executors.
+
+Python workers may run without this package installed, so the function is shipped to them
+by value rather than imported by name.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def footer_columns(batches):
+    """Column names in each listed file's footer."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    for batch in batches:
+        out = []
+        for path in batch["path"]:
+            local = path[len("file:") :] if path.startswith("file:") else path
+            out.append((path, list(pq.read_schema(local).names)))
+        yield pd.DataFrame(out, columns=["path", "columns"])

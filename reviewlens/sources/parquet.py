@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reviewlens.sources.footers import footer_columns
+
 
 class MissingColumnsError(ValueError):
     """A required column is absent from a table or from one of its files."""
@@ -22,26 +24,13 @@ def _as_list(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _footer_columns(batches):
-    import pandas as pd
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        out = []
-        for path in batch["path"]:
-            local = path[len("file:") :] if path.startswith("file:") else path
-            schema = pq.read_schema(local)
-            out.append((path, list(schema.names)))
-        yield pd.DataFrame(out, columns=["path", "columns"])
-
-
 def missing_columns_by_file(spark: SparkSession, files: Sequence[str], required) -> DataFrame:
     """(path, missing) rows for files whose footer lacks any of ``required`` columns."""
     from pyspark.sql import functions as F
 
     listing = spark.createDataFrame([(f,) for f in files], "path string")
     listing = listing.repartition(max(1, min(len(files) // 64 + 1, 512)))
-    footers = listing.mapInPandas(_footer_columns, "path string, columns array<string>")
+    footers = listing.mapInPandas(footer_columns, "path string, columns array<string>")
     missing = footers.select(
         "path", F.array_except(F.array(*[F.lit(c) for c in required]), F.col("columns")).alias("missing")
     )

@@ -1,0 +1,54 @@
+"""Per-review-id state function of the streaming dedup.
+
+Python workers may run without this package installed, so the function is shipped to them
+by value rather than imported by name.
+"""
+
+from __future__ import annotations
+
+import functools
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _better(a_has: bool, a_votes, a_tie: str, b_has: bool, b_votes, b_tie: str) -> bool:
+    """True when version a is preferred over b: more votes (nulls last), then smaller hash."""
+    if a_has != b_has:
+        return a_has
+    if a_has and a_votes != b_votes:
+        return a_votes > b_votes
+    return a_tie < b_tie
+
+
+def _keep_best(key, batches, state, columns):
+    rows = pd.concat(list(batches), ignore_index=True)
+    has = rows["helpful_votes"].notna()
+    order = pd.DataFrame(
+        {"missing": ~has, "neg": -rows["helpful_votes"].fillna(0).astype("int64"), "tie": rows["tie"]}
+    )
+    best = rows.loc[order.sort_values(["missing", "neg", "tie"], kind="mergesort").index[0]]
+    b_has = bool(pd.notna(best["helpful_votes"]))
+    b_votes = int(best["helpful_votes"]) if b_has else None
+    old_outcome, old_date = None, None
+    if state.exists:
+        s_has, s_votes, s_tie, s_outcome = state.get
+        if not _better(b_has, b_votes, best["tie"], bool(s_has), s_votes, s_tie):
+            return
+        # Every version of an id shares its timestamp (it is part of the id), hence its date.
+        old_outcome, old_date = s_outcome, best["review_date"]
+    state.update((b_has, b_votes, best["tie"], best["outcome"]))
+    out = best.to_frame().T.reset_index(drop=True)
+    out["old_outcome"] = old_outcome
+    out["old_date"] = old_date
+    yield out[columns]
+
+
+
+
+def keep_best(columns: list[str]):
+    """The ``applyInPandasWithState`` function emitting ``columns`` for displaced winners."""
+    return functools.partial(_keep_best, columns=list(columns))
