@@ -83,3 +83,17 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outcome").alias("stage"), F.coalesce("reviews", F.lit(0)).cast("bigint").alias("row_count")
     )
     return out.unionByName(counts)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, preprocess, label and assemble the training set end to end, resumably."""
+    from reviewlens.plans.jobs import full_refresh as refresh
+
+    root = new_run_folder(spark, "refresh")
+    return refresh(
+        spark,
+        tables.table_path(data_dir, "products"),
+        tables.table_path(data_dir, "reviews"),
+        tables.annotations(spark, data_dir),
+        root,
+    )
