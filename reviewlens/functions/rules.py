@@ -111,8 +111,8 @@ def gate(rule: PhraseRule, rating: Column) -> Column:
 
 
 def rule_fires(rule: PhraseRule, lowered: Column, rating: Column) -> Column:
-    any_phrase = F.lit(False)
-    for phrase in rule.phrases:
+    any_phrase = phrase_hit(lowered, rule.phrases[0])
+    for phrase in rule.phrases[1:]:
         any_phrase = any_phrase | phrase_hit(lowered, phrase)
     return F.coalesce(any_phrase & gate(rule, rating), F.lit(False))
 

@@ -43,9 +43,16 @@ def dedup_reviews(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def clean_text(df: DataFrame, source: str = "review_text") -> DataFrame:
-    """Add ``cleaned_review_text`` and drop rows whose cleaned text is null or empty."""
-    out = df.withColumn("cleaned_review_text", TX.cleaned_text(F.col(source)))
-    return out.filter(F.col("cleaned_review_text").isNotNull() & (F.col("cleaned_review_text") != ""))
+    """Add ``cleaned_review_text`` and drop rows whose cleaned text is null or empty.
+
+    The cleaned text is produced by exploding a one-element array that is empty for blank
+    results.  A plain filter on the new column would be pushed below the projection and
+    the regular expressions would run again inside every later filter; the generator keeps
+    them to one evaluation per row.
+    """
+    cleaned = TX.cleaned_text(F.col(source))
+    kept = F.filter(F.array(cleaned), lambda c: c.isNotNull() & (c != F.lit("")))
+    return df.select("*", F.explode(kept).alias("cleaned_review_text"))
 
 
 def review_time_fields(df: DataFrame, ts: str = "timestamp") -> DataFrame:

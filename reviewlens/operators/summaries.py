@@ -23,10 +23,12 @@ COMPLAINT_CLASSES = [
 
 
 def complaint_class_counts(labeled: DataFrame) -> DataFrame:
-    """Distinct reviews per outcome: the label when LABELED, else ABSTAIN or CONFLICT."""
-    return labeled.groupBy(outcome().alias("outcome")).agg(
-        F.count_distinct("review_id").alias("reviews")
-    )
+    """Distinct reviews per outcome: the label when LABELED, else ABSTAIN or CONFLICT.
+
+    The labeled table holds one row per review id, so counting non-null ids equals counting
+    distinct ids, without the extra shuffle of a distinct aggregate.
+    """
+    return labeled.groupBy(outcome().alias("outcome")).agg(F.count("review_id").alias("reviews"))
 
 
 def status_distribution(labeled: DataFrame, status: str = "weak_label_status") -> DataFrame:

@@ -9,11 +9,13 @@ from reviewlens.functions.rules import DEFAULT_RULES, votes
 from reviewlens.schemas import ABSTAIN, CONFLICT, LABELED
 
 _VOTES = "__reviewlens_votes"
+_LOWER = "__reviewlens_lower"
 
 
 def rule_votes(df: DataFrame, text: str = "cleaned_review_text", rating: str = "rating", rules=DEFAULT_RULES) -> DataFrame:
     """``review_id`` and the labels whose rules vote, in rule order."""
-    return df.select("review_id", votes(F.lower(F.col(text)), F.col(rating), rules).alias("votes"))
+    lowered = df.select("review_id", F.lower(F.col(text)).alias(_LOWER), F.col(rating).alias("__rating"))
+    return lowered.select("review_id", votes(F.col(_LOWER), F.col("__rating"), rules).alias("votes"))
 
 
 def resolve(votes_col: F.Column) -> tuple[F.Column, F.Column]:
@@ -31,9 +33,13 @@ def add_weak_labels(df: DataFrame, text: str = "cleaned_review_text", rating: st
     the whole step stays inside one generated stage with no shuffle.
     """
     base = df.drop("weak_label", "weak_label_status")
-    with_votes = base.withColumn(_VOTES, votes(F.lower(F.col(text)), F.col(rating), rules))
+    lowered = base.withColumn(_LOWER, F.lower(F.col(text)))
+    with_votes = lowered.withColumn(_VOTES, votes(F.col(_LOWER), F.col(rating), rules))
     label, status = resolve(F.col(_VOTES))
-    return with_votes.select(*base.columns, label.alias("weak_label"), status.alias("weak_label_status"))
+    # Emitted through a generator so that filters on the status stop above it instead of
+    # re-evaluating every phrase test inside the filter.
+    pair = F.array(F.struct(label.alias("weak_label"), status.alias("weak_label_status")))
+    return with_votes.select(*base.columns, F.inline(pair))
 
 
 def weak_labels(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:

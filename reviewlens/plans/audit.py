@@ -25,7 +25,9 @@ def validate_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the provenance sheet drawn from the labeled reviews, reconciled with the sheet."""
-    sample = sampling.annotation_sample(tables.labeled_without_history(spark, data_dir))
+    from reviewlens.plans.sampling import annotation_sample
+
+    sample = tables.stored(annotation_sample(spark, data_dir))
     return audit.validate_provenance(sampling.provenance_sheet(sample), tables.annotations(spark, data_dir))
 
 
@@ -64,7 +66,7 @@ def unresolved_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks, status mix, agreement, precision and unresolved breakdown as one table."""
     sheet = tables.annotations(spark, data_dir)
-    merged = audit.merge_annotations(sheet, tables.labeled_without_history(spark, data_dir))
+    merged = tables.stored(audit.merge_annotations(sheet, tables.labeled_without_history(spark, data_dir)))
     null_d = F.lit(None).cast("double")
     null_l = F.lit(None).cast("bigint")
     checks = audit.validate_annotations(sheet).select(
@@ -99,7 +101,7 @@ def annotation_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weak_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.weak_predictions(_merged(spark, data_dir))
+    return tables.stored(metrics.weak_predictions(_merged(spark, data_dir)))
 
 
 def accuracy_macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewlens.operators.summaries import complaint_class_counts
     from reviewlens.schemas import ABSTAIN, CONFLICT, MODEL_LABELS
 
-    canon = tables.canonical(spark, data_dir)
-    lab = tables.labeled_without_history(spark, data_dir)
+    from reviewlens.operators.prepare import clean_text, dedup_reviews
+    from reviewlens.operators.weak import add_weak_labels
+
+    canon = tables.stored(tables.canonical(spark, data_dir))
+    lab = tables.stored(add_weak_labels(clean_text(dedup_reviews(canon))).select("review_id", "weak_label", "weak_label_status"))
 
     def one(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")

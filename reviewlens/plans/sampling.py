@@ -19,9 +19,14 @@ def quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.quota_sample(tables.labeled_without_history(spark, data_dir))
 
 
+def labeled_sample_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns every draw needs, stored once: the strata and the global draw both read them."""
+    return tables.stored(tables.labeled_without_history(spark, data_dir).select(*sampling.SAMPLE_COLUMNS))
+
+
 def annotation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered annotation sample (its provenance sheet)."""
-    return sampling.annotation_sample(tables.labeled_without_history(spark, data_dir))
+    return sampling.annotation_sample(labeled_sample_columns(spark, data_dir))
 
 
 def sample_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
