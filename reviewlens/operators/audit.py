@@ -140,14 +140,23 @@ def id_sets(annotations: DataFrame, labeled: DataFrame) -> DataFrame:
 
 
 def id_reconciliation(annotations: DataFrame, labeled: DataFrame) -> DataFrame:
-    ids = id_sets(annotations, labeled)
-    s, lab = F.col("in_sheet"), F.col("in_labeled")
-    return ids.agg(
-        F.count_if(s).alias("annotated_ids"),
-        F.count_if(s & ~lab).alias("unknown_ids"),
-        F.count_if(lab).alias("labeled_ids"),
-        F.count_if(lab & ~s).alias("not_annotated"),
-        F.count_if(s & lab).alias("matched"),
+    """Id counts in both directions without a full outer join of the big table.
+
+    The labeled ids are unique (one row per review), so their count is a plain count, and
+    the matched ids come from a semi-join against the sheet's small id set.
+    """
+    sheet_ids = annotations.filter(F.col("review_id").isNotNull()).select("review_id").distinct()
+    lab_ids = labeled.select("review_id").filter(F.col("review_id").isNotNull())
+    matched = lab_ids.join(sheet_ids, "review_id", "left_semi").agg(F.count_distinct("review_id").alias("matched"))
+    n_sheet = sheet_ids.agg(F.count(F.lit(1)).alias("annotated_ids"))
+    n_lab = lab_ids.agg(F.count(F.lit(1)).alias("labeled_ids"))
+    out = n_sheet.crossJoin(n_lab).crossJoin(matched)
+    return out.select(
+        "annotated_ids",
+        (F.col("annotated_ids") - F.col("matched")).alias("unknown_ids"),
+        "labeled_ids",
+        (F.col("labeled_ids") - F.col("matched")).alias("not_annotated"),
+        "matched",
     )
 
 
@@ -188,10 +197,12 @@ def validate_provenance(
 def merge_annotations(annotations: DataFrame, labeled: DataFrame) -> DataFrame:
     """Each sheet row with the weak label and status of the review with an equal id.
 
-    A left join on ``review_id``; labeled ids are unique, so rows never multiply.  Spark
-    broadcasts the sheet side or shuffles by id as sizes dictate.
+    A left join on ``review_id``; labeled ids are unique, so rows never multiply.  The big
+    labeled table is first semi-joined with the sheet's ids (a small side Spark can
+    broadcast), so only the annotated reviews travel to the left join.
     """
-    weak = labeled.select("review_id", "weak_label", "weak_label_status")
+    sheet_ids = annotations.select("review_id").filter(F.col("review_id").isNotNull()).distinct()
+    weak = labeled.select("review_id", "weak_label", "weak_label_status").join(sheet_ids, "review_id", "left_semi")
     merged = annotations.join(weak, "review_id", "left")
     correct = F.coalesce(
         (F.col("weak_label_status") == F.lit(LABELED)) & (F.col("weak_label") == F.col("human_label")),
