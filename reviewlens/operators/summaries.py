@@ -256,3 +256,23 @@ def dedup_summary(canonical: DataFrame) -> DataFrame:
         (F.col("input_rows") - F.col("distinct_reviews")).cast("bigint").alias("removed_rows"),
         "vote_changes",
     )
+
+
+def hot_products(reviews: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` products by raw review rows, with their share of all rows and rank.
+
+    For sizing skew handling before a run: one product can hold a large share of reviews.
+    A partial aggregate per product, then a map-side top-k; the total is a second tiny
+    aggregate, not a window over the whole table.
+    """
+    from pyspark.sql import Window
+
+    per = reviews.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("rows"))
+    total = reviews.agg(F.count(F.lit(1)).alias("__total"))
+    best = per.orderBy(F.col("rows").desc(), F.col("parent_asin").asc_nulls_last()).limit(top)
+    ranked = best.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("parent_asin").asc_nulls_last()))
+    )
+    return ranked.crossJoin(total).select(
+        "rank", "parent_asin", "rows", (F.col("rows") / F.col("__total")).alias("share")
+    )

@@ -82,3 +82,8 @@ def approx_reviewers_per_product(spark: SparkSession, data_dir: str) -> DataFram
 
 def outcome_column() -> F.Column:
     return weak.outcome()
+
+
+def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the most raw reviews and their share of all reviews."""
+    return summaries.hot_products(tables.reviews(spark, data_dir))

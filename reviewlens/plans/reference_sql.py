@@ -483,3 +483,9 @@ SELECT (SELECT count(*) FROM pairs) AS rows,
   coalesce((SELECT CAST(count(*) FILTER (WHERE truth = prediction) AS DOUBLE) / nullif(count(*), 0) FROM pairs), 0) AS accuracy,
   (SELECT sum(coalesce(2 * p * r / nullif(p + r, 0), 0)) / 6 FROM f) AS macro_f1"""
 )
+
+HOT_PRODUCTS_SQL = """
+WITH per AS (SELECT parent_asin, count(*) AS rows FROM reviews GROUP BY parent_asin),
+ranked AS (SELECT *, row_number() OVER (ORDER BY rows DESC, parent_asin ASC NULLS LAST) AS rank FROM per)
+SELECT CAST(rank AS INTEGER) AS rank, parent_asin, rows, rows / (SELECT count(*) FROM reviews) AS share
+FROM ranked WHERE rank <= 20"""

@@ -141,8 +141,6 @@ def stream_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(writer)
     hist = spark.read.parquet(folders.history)
     current = RS.current_versions(spark, folders.rows).filter(F.col("outcome").isNotNull()).select("review_id")
-    latest = Window.partitionBy("product_id").orderBy(F.col("batch").desc())
     newest = hist.withColumn("__last", F.max("batch").over(Window.partitionBy("product_id")))
     newest = newest.filter(F.col("batch") == F.col("__last")).drop("__last", "batch")
-    del latest
     return newest.join(current, "review_id", "left_semi")
