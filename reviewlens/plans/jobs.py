@@ -48,7 +48,10 @@ class JobCheckError(RuntimeError):
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Store ``df`` once in the session's checkpoint folder and read it from there."""
+    from reviewlens.plans.tables import stored
+
+    return stored(df)
 
 
 def run_ingest(spark: SparkSession, product_paths, review_paths, output_path: str) -> str:

@@ -43,16 +43,19 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folders.rows).select(*CANONICAL_COLUMNS)
 
 
-def _labeling_run(spark: SparkSession, data_dir: str, name: str, count_keys=None) -> StreamFolders:
+def _labeling_run(spark: SparkSession, data_dir: str, name: str) -> StreamFolders:
     folders = StreamFolders(new_run_folder(spark, name))
     writer = RS.start_labeling_stream(
-        spark,
-        _landing(data_dir),
-        tables.eligible(spark, data_dir),
-        folders.rows,
-        folders.checkpoint,
-        folders.counts if count_keys else None,
-        count_keys,
+        spark, _landing(data_dir), tables.eligible(spark, data_dir), folders.rows, folders.checkpoint
+    )
+    run_available(writer)
+    return folders
+
+
+def _counts_run(spark: SparkSession, data_dir: str, name: str, count_keys: list[str]) -> StreamFolders:
+    folders = StreamFolders(new_run_folder(spark, name))
+    writer = RS.start_counts_stream(
+        spark, _landing(data_dir), tables.eligible(spark, data_dir), folders.counts, folders.checkpoint, count_keys
     )
     run_available(writer)
     return folders
@@ -73,13 +76,13 @@ def stream_weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-review counts per outcome, moved (not double counted) on re-crawls."""
-    folders = _labeling_run(spark, data_dir, "stream-counts", ["outcome"])
+    folders = _counts_run(spark, data_dir, "stream-counts", ["outcome"])
     return RS.current_counts(spark, folders.counts).select("outcome", "reviews")
 
 
 def daily_status_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting day and outcome, counts updated when late reviews arrive."""
-    folders = _labeling_run(spark, data_dir, "stream-daily", ["review_date", "outcome"])
+    folders = _counts_run(spark, data_dir, "stream-daily", ["review_date", "outcome"])
     return RS.current_counts(spark, folders.counts).select("review_date", "outcome", "reviews")
 
 
@@ -96,7 +99,7 @@ def late_review_window_counts(spark: SparkSession, data_dir: str, lateness: str
     return WS.current_windows(spark, folders.rows)
 
 
-class HistoryBatchWriter(RS.BatchWriter):
+class HistoryBatchWriter(RS.RowsWriter):
     """After writing a batch's versions, recompute history for the products it touched."""
 
     def __init__(self, rows_path: str, history_path: str):

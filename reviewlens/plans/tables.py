@@ -49,8 +49,18 @@ def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Cut the lineage: a reliable checkpoint in the session's shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Cut the lineage: a reliable checkpoint in the session's shared checkpoint folder.
+
+    A session without a checkpoint folder keeps the rows in memory and on local disk
+    instead; lost blocks are then recomputed from the lineage rather than re-read.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:

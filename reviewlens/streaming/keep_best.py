@@ -1,4 +1,4 @@
-"""Per-review-id state function of the streaming dedup.
+"""Per-review-id state function of the streaming outcome counts.
 
 Python workers may run without this package installed, so the function is shipped to them
 by value rather than imported by name.
@@ -24,29 +24,39 @@ def _better(a_has: bool, a_votes, a_tie: str, b_has: bool, b_votes, b_tie: str)
     return a_tie < b_tie
 
 
-def _keep_best(key, batches, state, columns):
-    rows = pd.concat(list(batches), ignore_index=True)
-    has = rows["helpful_votes"].notna()
+def _best_row(rows: pd.DataFrame) -> pd.DataFrame:
+    """The preferred version among several rows of one id, as a one-row frame."""
+    if len(rows) == 1:
+        return rows
+    votes = rows["helpful_votes"]
     order = pd.DataFrame(
-        {"missing": ~has, "neg": -rows["helpful_votes"].fillna(0).astype("int64"), "tie": rows["tie"]}
+        {"missing": votes.isna(), "neg": -votes.fillna(0).astype("int64"), "tie": rows["tie"]}
     )
-    best = rows.loc[order.sort_values(["missing", "neg", "tie"], kind="mergesort").index[0]]
-    b_has = bool(pd.notna(best["helpful_votes"]))
-    b_votes = int(best["helpful_votes"]) if b_has else None
+    first = order.sort_values(["missing", "neg", "tie"], kind="mergesort").index[0]
+    return rows.loc[[first]]
+
+
+def _keep_best(key, batches, state, columns):
+    """Emit this batch's best version of an id when it beats the stored winner.
+
+    Most ids arrive once per batch, so the common path touches one row and no sorting.
+    """
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    best = _best_row(rows)
+    votes = best["helpful_votes"].iat[0]
+    b_has = not pd.isna(votes)
+    b_votes = int(votes) if b_has else None
+    b_tie = best["tie"].iat[0]
     old_outcome, old_date = None, None
     if state.exists:
         s_has, s_votes, s_tie, s_outcome = state.get
-        if not _better(b_has, b_votes, best["tie"], bool(s_has), s_votes, s_tie):
+        if not _better(b_has, b_votes, b_tie, bool(s_has), s_votes, s_tie):
             return
         # Every version of an id shares its timestamp (it is part of the id), hence its date.
-        old_outcome, old_date = s_outcome, best["review_date"]
-    state.update((b_has, b_votes, best["tie"], best["outcome"]))
-    out = best.to_frame().T.reset_index(drop=True)
-    out["old_outcome"] = old_outcome
-    out["old_date"] = old_date
-    yield out[columns]
-
-
+        old_outcome, old_date = s_outcome, best["review_date"].iat[0]
+    state.update((b_has, b_votes, b_tie, best["outcome"].iat[0]))
+    yield best.assign(old_outcome=old_outcome, old_date=old_date)[columns]
 
 
 def keep_best(columns: list[str]):

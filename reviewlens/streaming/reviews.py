@@ -1,19 +1,19 @@
 """Streaming ingest, dedup, labeling and outcome counts.
 
-Pipeline of one micro-batch:
-
-1. new raw rows are semi-joined with the static eligible product ids and made canonical;
-2. each row gets its dedup ordering key (votes, content hash) and its weak-label outcome,
-   both stateless column expressions;
-3. rows are grouped by review id into ``applyInPandasWithState``: the state of an id is only
-   its winning ordering key and outcome, never the row, so state stays small; a row is
-   emitted only when it beats the stored winner, together with the outcome it replaces;
-4. ``foreachBatch`` writes the emitted rows under the batch id (overwriting that batch's
-   folder, so a replayed batch changes nothing) and turns (old outcome, new outcome) pairs
-   into +1/-1 deltas on small count tables.
-
-The labeled table is the union of all emitted versions reduced to the best one per id,
-which equals a batch dedup of the whole input; late re-crawls simply win or lose.
+Every new raw row is semi-joined with the static eligible product ids, made canonical and
+given its dedup ordering key (votes, content hash) and its weak-label outcome; all of that
+is stateless column expressions.  Two stateful steps follow:
+
+* **Winners** (dedup and labels): a streaming aggregation keeps, per review id, the
+  minimum of a struct ordered like the batch dedup (most votes, nulls last, then smallest
+  content hash).  It runs in the JVM with its state in the state store; in update mode each
+  micro-batch emits the ids whose winner changed, which ``foreachBatch`` writes under the
+  batch id (overwriting that batch's folder, so a replayed batch changes nothing).  The
+  current table is the best emitted version per id, equal to a batch dedup of all input.
+* **Outcome counts**: counting needs the outcome a new winner replaces, which an
+  aggregation cannot expose, so a narrow ``applyInPandasWithState`` keeps per id only the
+  winning key and outcome and emits (old outcome, new outcome) pairs; ``foreachBatch``
+  turns them into +1/-1 deltas on small count tables, again written per batch id.
 """
 
 from __future__ import annotations
@@ -49,7 +49,6 @@ VERSION = T.StructType(
         T.StructField("review_date", T.DateType()),
     ]
 )
-EMITTED = T.StructType(VERSION.fields + [T.StructField("old_outcome", T.StringType()), T.StructField("old_date", T.DateType())])
 
 
 def versions(raw: DataFrame, eligible_ids: DataFrame) -> DataFrame:
@@ -69,9 +68,36 @@ def versions(raw: DataFrame, eligible_ids: DataFrame) -> DataFrame:
 
 
 def winners(version_stream: DataFrame) -> DataFrame:
-    """Emit, per micro-batch, the versions that displace the stored winner of their id."""
-    return version_stream.groupBy("review_id").applyInPandasWithState(
-        keep_best(EMITTED.fieldNames()), EMITTED, _STATE, "update", GroupStateTimeout.NoTimeout
+    """Per micro-batch, the versions that are now the winner of their id (a JVM aggregation)."""
+    order = F.struct(
+        F.col("helpful_votes").isNull().alias("__missing"),
+        F.bitwise_not(F.col("helpful_votes")).alias("__fewer"),
+        F.col("tie").alias("__tie"),
+        *[F.col(c) for c in VERSION.fieldNames()],
+    )
+    best = version_stream.groupBy("review_id").agg(F.min(order).alias("__best"))
+    return best.select(*[F.col(f"__best.{c}").alias(c) for c in VERSION.fieldNames()])
+
+
+_CHANGE_INPUT = ["review_id", "helpful_votes", "tie", "outcome", "review_date"]
+CHANGES = T.StructType(
+    [
+        T.StructField("review_id", T.StringType()),
+        T.StructField("helpful_votes", T.LongType()),
+        T.StructField("tie", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("review_date", T.DateType()),
+        T.StructField("old_outcome", T.StringType()),
+        T.StructField("old_date", T.DateType()),
+    ]
+)
+
+
+def outcome_changes(version_stream: DataFrame) -> DataFrame:
+    """Per micro-batch, (new outcome, replaced outcome) for ids whose winner changed."""
+    narrow = version_stream.select(*_CHANGE_INPUT)
+    return narrow.groupBy("review_id").applyInPandasWithState(
+        keep_best(CHANGES.fieldNames()), CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -100,37 +126,39 @@ def _previous_counts(spark: SparkSession, folder: str, batch_id: int, schema: st
     return prior.filter(F.col("batch") == last).drop("batch")
 
 
-class BatchWriter:
-    """The ``foreachBatch`` function: versions under the batch id, then updated counts."""
+class RowsWriter:
+    """``foreachBatch``: the batch's new winners, written under the batch id."""
 
-    def __init__(self, rows_path: str, counts_path: str | None = None, count_keys: list[str] | None = None):
+    def __init__(self, rows_path: str):
         self.rows_path = rows_path
+
+    def __call__(self, emitted: DataFrame, batch_id: int) -> None:
+        emitted.write.mode("overwrite").parquet(f"{self.rows_path}/batch={batch_id}")
+
+
+class CountsWriter:
+    """``foreachBatch``: apply the batch's outcome changes to the count table of the last batch."""
+
+    def __init__(self, counts_path: str, count_keys: list[str] | None = None):
         self.counts_path = counts_path
         self.count_keys = count_keys or ["outcome"]
 
-    def __call__(self, emitted: DataFrame, batch_id: int) -> None:
-        spark = emitted.sparkSession
-        emitted = emitted.persist()
-        try:
-            emitted.write.mode("overwrite").parquet(f"{self.rows_path}/batch={batch_id}")
-            if self.counts_path is None:
-                return
-            deltas = _count_deltas(emitted, self.count_keys)
-            schema = ", ".join(
-                [("review_date date" if k == "review_date" else f"{k} string") for k in self.count_keys]
-                + ["reviews bigint"]
-            )
-            previous = _previous_counts(spark, self.counts_path, batch_id, schema)
-            merged = (
-                previous.select(*self.count_keys, F.col("reviews").alias("delta"))
-                .unionByName(deltas)
-                .groupBy(*self.count_keys)
-                .agg(F.sum("delta").cast("bigint").alias("reviews"))
-                .filter(F.col("reviews") != 0)
-            )
-            merged.coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
-        finally:
-            emitted.unpersist()
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        deltas = _count_deltas(changes, self.count_keys)
+        schema = ", ".join(
+            [("review_date date" if k == "review_date" else f"{k} string") for k in self.count_keys]
+            + ["reviews bigint"]
+        )
+        previous = _previous_counts(spark, self.counts_path, batch_id, schema)
+        merged = (
+            previous.select(*self.count_keys, F.col("reviews").alias("delta"))
+            .unionByName(deltas)
+            .groupBy(*self.count_keys)
+            .agg(F.sum("delta").cast("bigint").alias("reviews"))
+            .filter(F.col("reviews") != 0)
+        )
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
 
 
 def start_labeling_stream(
@@ -139,27 +167,45 @@ def start_labeling_stream(
     eligible_ids: DataFrame,
     rows_path: str,
     checkpoint: str,
-    counts_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """A restartable writer: stream -> versions -> winners -> rows written per batch."""
+    from reviewlens.streaming.sources import review_stream
+
+    raw = review_stream(spark, landing, max_files_per_trigger)
+    return (
+        winners(versions(raw, eligible_ids))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(RowsWriter(rows_path))
+    )
+
+
+def start_counts_stream(
+    spark: SparkSession,
+    landing: str,
+    eligible_ids: DataFrame,
+    counts_path: str,
+    checkpoint: str,
     count_keys: list[str] | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """A restartable writer: stream -> versions -> winners -> per-batch rows and counts."""
+    """A restartable writer: stream -> versions -> outcome changes -> counts per batch."""
     from reviewlens.streaming.sources import review_stream
 
     raw = review_stream(spark, landing, max_files_per_trigger)
-    emitted = winners(versions(raw, eligible_ids))
     return (
-        emitted.writeStream.outputMode("update")
+        outcome_changes(versions(raw, eligible_ids))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(BatchWriter(rows_path, counts_path, count_keys))
+        .foreachBatch(CountsWriter(counts_path, count_keys))
     )
 
 
 def current_versions(spark: SparkSession, rows_path: str) -> DataFrame:
     """The winning version per review id among everything the stream has emitted."""
-    emitted = spark.read.schema(EMITTED).parquet(rows_path)
-    best = dedup_reviews(emitted.select(*VERSION.fieldNames()), CANONICAL_COLUMNS)
-    return best
+    emitted = spark.read.schema(VERSION).parquet(rows_path)
+    return dedup_reviews(emitted.select(*VERSION.fieldNames()), CANONICAL_COLUMNS)
 
 
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:

@@ -41,44 +41,52 @@ def test_labeling_stream_with_restarts_matches_batch(spark, inputs, scratch):
     products, rows = inputs
     eligible = eligible_products(products)
     landing = os.path.join(scratch, "landing")
-    folders = StreamFolders(os.path.join(scratch, "run"))
+    labels = StreamFolders(os.path.join(scratch, "labels"))
+    counts = StreamFolders(os.path.join(scratch, "counts"))
+
+    def run_both():
+        run_available(RS.start_labeling_stream(spark, landing, eligible, labels.rows, labels.checkpoint))
+        run_available(RS.start_counts_stream(spark, landing, eligible, counts.counts, counts.checkpoint, ["outcome"]))
+
     for drop in range(4):
         _land(spark, rows, landing, drop)
-        writer = RS.start_labeling_stream(
-            spark, landing, eligible, folders.rows, folders.checkpoint, folders.counts, ["outcome"]
-        )
-        run_available(writer)
+        run_both()
     # A restart with nothing new changes nothing.
-    run_available(RS.start_labeling_stream(spark, landing, eligible, folders.rows, folders.checkpoint, folders.counts, ["outcome"]))
+    run_both()
 
     raw = rows.drop("__pos")
     canon = ingest_reviews(products, raw)
-    assert not diff(_rows(RS.current_versions(spark, folders.rows).select(*CANONICAL_COLUMNS)), _rows(dedup_reviews(canon)))
+    assert not diff(_rows(RS.current_versions(spark, labels.rows).select(*CANONICAL_COLUMNS)), _rows(dedup_reviews(canon)))
     labeled = add_weak_labels(preprocess_reviews(canon))
     want = labeled.select("review_id", "weak_label", "weak_label_status")
-    got = RS.current_versions(spark, folders.rows).filter("outcome IS NOT NULL").select(
+    got = RS.current_versions(spark, labels.rows).filter("outcome IS NOT NULL").select(
         "review_id", "weak_label", "weak_label_status"
     )
     assert not diff(_rows(got), _rows(want))
-    assert not diff(_rows(RS.current_counts(spark, folders.counts)), _rows(complaint_class_counts(labeled)))
+    assert not diff(_rows(RS.current_counts(spark, counts.counts)), _rows(complaint_class_counts(labeled)))
 
 
 def test_replayed_batch_does_not_double_count(spark, inputs, scratch):
     products, rows = inputs
     eligible = eligible_products(products)
-    out = os.path.join(scratch, "rows")
     counts = os.path.join(scratch, "counts")
-    writer = RS.BatchWriter(out, counts, ["outcome"])
-    raw = rows.drop("__pos")
-    canon_versions = RS.versions(raw, eligible)
-    emitted = canon_versions.withColumn("old_outcome", F.lit(None).cast("string")).withColumn(
-        "old_date", F.lit(None).cast("date")
+    writer = RS.CountsWriter(counts, ["outcome"])
+    changes = (
+        RS.versions(rows.drop("__pos"), eligible)
+        .dropDuplicates(["review_id"])
+        .select("review_id", "helpful_votes", "tie", "outcome", "review_date")
+        .withColumn("old_outcome", F.lit(None).cast("string"))
+        .withColumn("old_date", F.lit(None).cast("date"))
     )
-    emitted = emitted.dropDuplicates(["review_id"])
-    writer(emitted, 0)
+    writer(changes, 0)
     first = _rows(RS.current_counts(spark, counts))
-    writer(emitted, 0)
+    writer(changes, 0)
     assert not diff(_rows(RS.current_counts(spark, counts)), first)
+    moved = changes.limit(3).withColumn("old_outcome", F.col("outcome")).withColumn("outcome", F.lit("CONFLICT"))
+    writer(moved, 1)
+    after = {r.outcome: r.reviews for r in RS.current_counts(spark, counts).collect()}
+    before = {r.outcome: r.reviews for r in spark.createDataFrame(first, "outcome string, reviews bigint").collect()}
+    assert sum(after.values()) == sum(before.values())
 
 
 def test_ingest_stream_exactly_once_across_restarts(spark, inputs, scratch):
