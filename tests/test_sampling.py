@@ -99,3 +99,14 @@ def test_class_weights_law(spark):
     w = {r.weak_label: (r.rows, r.weight) for r in sampling.class_weights(df).collect()}
     assert w["A"] == (6, 8 / (2 * 6)) and w["B"] == (2, 8 / (2 * 2))
     assert abs(sum(n * x for n, x in w.values()) - 8) < 1e-9
+
+
+def test_annotation_numbering_and_global_draw_ignore_partitioning(spark):
+    lab = _labeled(spark)
+    quotas = sampling.default_quotas(label_quota=4, abstain=6, conflict=2)
+    a = sampling.annotation_sample(lab, quotas, global_draw=5).collect()
+    b = sampling.annotation_sample(lab.repartition(9).orderBy(F.rand(11)), quotas, global_draw=5).collect()
+    assert sorted((r.annotation_id, r.review_id) for r in a) == sorted((r.annotation_id, r.review_id) for r in b)
+    ex_a = _ids(sampling.label_examples(lab, n=3))
+    ex_b = _ids(sampling.label_examples(lab.repartition(4), n=3))
+    assert ex_a == ex_b and len(ex_a) == 18
