@@ -219,16 +219,35 @@ def review_length_percentiles(
     )
 
 
-def approx_reviewers_per_product(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per product, with the exact row count.
-
-    At ``rsd=0.01`` HLL++ keeps exact counts for small groups (its sparse encoding) and a
-    relative error well under 5% for large ones, in a fixed-size sketch per product.
+def approx_reviewers_per_product(reviews: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Distinct reviewers per product: a HyperLogLog++ estimate, exact for small products.
+
+    Every product gets a fixed-size sketch (relative error about ``rsd``) and an exact row
+    count in one partial aggregate.  Sketches are not exact for small groups, so products
+    whose estimate is at most ``exact_below`` are recounted exactly from their distinct
+    (product, user) pairs; large products, hot ones included, never take that path, so the
+    pair shuffle stays bounded by the small products' rows.
     """
-    return reviews.groupBy("parent_asin").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers"),
+    base = reviews.groupBy("parent_asin").agg(
+        F.approx_count_distinct("user_id", rsd).alias("__estimate"),
         F.count(F.lit(1)).alias("rows"),
     )
+    small = base.filter(F.col("__estimate") <= exact_below).select("parent_asin")
+    pairs = (
+        reviews.select("parent_asin", "user_id")
+        .filter(F.col("user_id").isNotNull())
+        .join(small, "parent_asin", "left_semi")
+        .distinct()
+    )
+    exact = pairs.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("__exact"))
+    return base.join(exact, "parent_asin", "left").select(
+        "parent_asin",
+        F.when(F.col("__estimate") <= exact_below, F.coalesce("__exact", F.lit(0)))
+        .otherwise(F.col("__estimate"))
+        .cast("bigint")
+        .alias("reviewers"),
+        "rows",
+    )
 
 
 def dedup_summary(canonical: DataFrame) -> DataFrame:
