@@ -49,18 +49,27 @@ def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Cut the lineage: a reliable checkpoint in the session's shared checkpoint folder.
+    """Cut the lineage: write ``df`` as Parquet under the session's shared checkpoint folder.
 
+    Readers of the stored copy get column pruning and predicate pushdown, unlike an RDD
+    checkpoint, and a lost executor re-reads the copy instead of recomputing the lineage.
     A session without a checkpoint folder keeps the rows in memory and on local disk
-    instead; lost blocks are then recomputed from the lineage rather than re-read.
+    instead; lost blocks are then recomputed from the lineage.
     """
     from pyspark import StorageLevel
 
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    from reviewlens.workspace import checkpoint_root, new_run_folder
+
+    spark = df.sparkSession
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
+    path = new_run_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
