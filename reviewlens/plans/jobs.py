@@ -18,6 +18,7 @@ from reviewlens.operators.catalog import eligible_products
 from reviewlens.operators.ingest import ingest_reviews
 from reviewlens.operators.prepare import (
     clean_text,
+    content_hash,
     dedup_reviews,
     preprocess_reviews,
     prior_history,
@@ -254,6 +255,9 @@ def incremental_preprocess(spark: SparkSession, state_root: str, new_canonical:
     (the published clean table).  Only products with a changed winner are recomputed; their
     earlier reviews get new history when a late review now precedes them.  Both tables are
     published atomically, winners last, so a stop before the end replays the same merge.
+
+    Only the batch's review ids are deduplicated again, against their stored winners; the
+    rest of the winners table passes through an anti-join with the batch's ids.
     """
     winners_path, clean_path = f"{state_root}/winners", f"{state_root}/clean"
     recover(spark, winners_path)
@@ -266,8 +270,16 @@ def incremental_preprocess(spark: SparkSession, state_root: str, new_canonical:
         publish(spark, winners, winners_path)
         return read_declared(spark, clean_path, CLEAN)
     old_winners = read_declared(spark, winners_path, CANONICAL)
-    merged = checkpointed(dedup_reviews(old_winners.unionByName(batch)))
-    changed = merged.join(old_winners, CANONICAL_COLUMNS, "left_anti")
+    # Only ids present in the batch can change winner: dedup those, pass the rest through.
+    touched = batch.select("review_id").distinct()
+    old_touched = old_winners.join(touched, "review_id", "left_semi")
+    new_touched = checkpointed(dedup_reviews(old_touched.unionByName(batch)))
+    untouched = old_winners.join(touched, "review_id", "left_anti")
+    merged = checkpointed(untouched.unionByName(new_touched))
+    key = content_hash(new_touched, CANONICAL_COLUMNS)
+    new_keys = new_touched.select("review_id", "product_id", key.alias("__h"))
+    old_keys = old_touched.select("review_id", content_hash(old_touched, CANONICAL_COLUMNS).alias("__h"))
+    changed = new_keys.join(old_keys, ["review_id", "__h"], "left_anti")
     affected = changed.select("product_id").distinct()
     old_clean = read_declared(spark, clean_path, CLEAN)
     kept = old_clean.join(affected, "product_id", "left_anti").select(*CLEAN_COLUMNS)
