@@ -86,63 +86,83 @@ def prior_history(
     than every other review, and a null-timestamp review sees all of its product's
     null-timestamp reviews, itself included.  Null ratings count but are not averaged.
 
-    A single window per product would put a hot product (possibly a third of all reviews)
-    into one task.  Instead the time axis is cut into buckets (days by default):
-
-    1. per (product, bucket) totals, a partial aggregate that shrinks before the shuffle;
-    2. per product, a running sum over its bucket totals (one row per active day, small);
-    3. per (product, bucket), a RANGE window over the rows for the earlier reviews of the
-       same bucket, so a hot product is spread over as many tasks as it has days;
-    4. the bucket offsets joined onto the rows on (product, bucket), which shuffles only the
-       small offset table because the rows are already partitioned by those keys.
+    A window per product would put a hot product (possibly a third of all reviews) into one
+    task, and even one (product, timestamp) may be hot.  All reviews of a product with the
+    same timestamp share their history, so the work runs on aggregates:
+
+    1. per (product, timestamp) counts and rating sums, a partial aggregate that combines
+       a hot key on the map side;
+    2. per (product, day) totals of those, and per product a running sum over its days
+       (one row per active day, small);
+    3. per (product, day) a running sum over the distinct timestamps of that day;
+    4. the history of each (product, timestamp) joined back onto the reviews, which is the
+       only shuffle of whole rows; adaptive execution splits a hot key in that join.
     """
     pkey, pnull, bucket = "__rl_pkey", "__rl_pnull", "__rl_bucket"
+    tnull, tkey = "__rl_tnull", "__rl_tkey"
     keyed = (
         df.withColumn(pnull, F.col(product).isNull())
         .withColumn(pkey, F.coalesce(F.col(product).cast("string"), F.lit("")))
-        .withColumn(
-            bucket,
-            F.coalesce(F.floor(F.col(ts) / F.lit(bucket_ms)), F.lit(_NULL_BUCKET).cast("bigint")),
-        )
+        .withColumn(tnull, F.col(ts).isNull())
+        .withColumn(tkey, F.coalesce(F.col(ts), F.lit(0).cast("bigint")))
     )
-    totals = keyed.groupBy(pkey, pnull, bucket).agg(
+    per_ts = keyed.groupBy(pkey, pnull, tnull, tkey).agg(
         F.count(F.lit(1)).alias("__rl_n"),
         F.count(F.col(rating)).alias("__rl_nr"),
         F.sum(F.col(rating)).alias("__rl_s"),
     )
-    earlier_buckets = (
-        Window.partitionBy(pkey, pnull)
-        .orderBy(F.col(bucket).asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    per_ts = per_ts.withColumn(
+        bucket,
+        F.when(F.col(tnull), F.lit(_NULL_BUCKET).cast("bigint")).otherwise(
+            F.floor(F.col(tkey) / F.lit(bucket_ms)).cast("bigint")
+        ),
+    )
+    totals = per_ts.groupBy(pkey, pnull, bucket).agg(
+        F.sum("__rl_n").alias("__rl_bn"), F.sum("__rl_nr").alias("__rl_bnr"), F.sum("__rl_s").alias("__rl_bs")
     )
+    earlier_days = Window.partitionBy(pkey, pnull).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         pkey,
         pnull,
         bucket,
-        F.coalesce(F.sum("__rl_n").over(earlier_buckets), F.lit(0)).alias("__rl_on"),
-        F.coalesce(F.sum("__rl_nr").over(earlier_buckets), F.lit(0)).alias("__rl_onr"),
-        F.sum("__rl_s").over(earlier_buckets).alias("__rl_os"),
+        F.coalesce(F.sum("__rl_bn").over(earlier_days), F.lit(0)).alias("__rl_on"),
+        F.coalesce(F.sum("__rl_bnr").over(earlier_days), F.lit(0)).alias("__rl_onr"),
+        F.sum("__rl_bs").over(earlier_days).alias("__rl_os"),
     )
-    earlier_rows = (
-        Window.partitionBy(pkey, pnull, bucket)
-        .orderBy(F.col(ts).asc_nulls_first())
-        .rangeBetween(Window.unboundedPreceding, -1)
+    earlier_ts = Window.partitionBy(pkey, pnull, bucket).orderBy(tkey).rowsBetween(Window.unboundedPreceding, -1)
+    within = per_ts.select(
+        pkey,
+        pnull,
+        bucket,
+        tnull,
+        tkey,
+        "__rl_n",
+        "__rl_nr",
+        "__rl_s",
+        F.coalesce(F.sum("__rl_n").over(earlier_ts), F.lit(0)).alias("__rl_wn"),
+        F.coalesce(F.sum("__rl_nr").over(earlier_ts), F.lit(0)).alias("__rl_wnr"),
+        F.sum("__rl_s").over(earlier_ts).alias("__rl_ws"),
     )
-    within = (
-        keyed.withColumn("__rl_wn", F.count(F.lit(1)).over(earlier_rows))
-        .withColumn("__rl_wnr", F.count(F.col(rating)).over(earlier_rows))
-        .withColumn("__rl_ws", F.sum(F.col(rating)).over(earlier_rows))
+    hist = within.join(offsets, [pkey, pnull, bucket], "left")
+    # A null-timestamp review sees its whole (null) group, itself included.
+    own_n = F.when(F.col(tnull), F.col("__rl_n")).otherwise(F.col("__rl_wn"))
+    own_nr = F.when(F.col(tnull), F.col("__rl_nr")).otherwise(F.col("__rl_wnr"))
+    own_s = F.when(F.col(tnull), F.col("__rl_s")).otherwise(F.col("__rl_ws"))
+    n_rated = F.col("__rl_onr") + own_nr
+    total = F.when(F.col("__rl_os").isNull(), own_s).when(own_s.isNull(), F.col("__rl_os")).otherwise(
+        F.col("__rl_os") + own_s
     )
-    joined = within.join(offsets, [pkey, pnull, bucket], "left")
-    n_rated = F.col("__rl_onr") + F.col("__rl_wnr")
-    total = F.when(
-        F.col("__rl_os").isNull(), F.col("__rl_ws")
-    ).when(F.col("__rl_ws").isNull(), F.col("__rl_os")).otherwise(F.col("__rl_os") + F.col("__rl_ws"))
-    return joined.select(
-        *df.columns,
-        (F.col("__rl_on") + F.col("__rl_wn")).cast("bigint").alias("product_prior_review_count"),
+    prior = hist.select(
+        pkey,
+        pnull,
+        tnull,
+        tkey,
+        (F.col("__rl_on") + own_n).cast("bigint").alias("product_prior_review_count"),
         F.when(n_rated > 0, total / n_rated).cast("double").alias("product_prior_average_rating"),
     )
+    return keyed.join(prior, [pkey, pnull, tnull, tkey], "left").select(
+        *df.columns, "product_prior_review_count", "product_prior_average_rating"
+    )
 
 
 def preprocess_reviews(canonical: DataFrame, materialize=None) -> DataFrame:

@@ -41,9 +41,13 @@ def _keep_best(key, batches, state, columns):
 
     Most ids arrive once per batch, so the common path touches one row and no sorting.
     """
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    best = _best_row(rows)
+    best = None
+    for chunk in batches:
+        # Reduce chunk by chunk, so a review re-crawled very many times never sits in memory whole.
+        candidate = _best_row(chunk)
+        best = candidate if best is None else _best_row(pd.concat([best, candidate], ignore_index=True))
+    if best is None:
+        return
     votes = best["helpful_votes"].iat[0]
     b_has = not pd.isna(votes)
     b_votes = int(votes) if b_has else None

@@ -35,11 +35,11 @@ def test_dedup_and_quotas_limit_groups_before_the_shuffle(spark, folder):
     assert "row_number(), 1, Partial" in plan and "row_number(), 100, Partial" in plan
 
 
-def test_history_rows_shuffle_by_product_and_day(spark, folder):
+def test_history_windows_run_on_aggregates_not_rows(spark, folder):
     plan = _plan(tables.clean(spark, folder))
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert len(windows) >= 2 and all("sum(__rl_" in line for line in windows)
     assert "hashpartitioning(__rl_pkey" in plan
-    row_windows = [line for line in plan.split("\n") if "Window [count(1)" in line]
-    assert row_windows and all("__rl_bucket" in line for line in row_windows)
 
 
 def test_complaint_counts_use_no_distinct_aggregate(spark, folder):
