@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import audit, holdout, sampling, summaries
-from reviewlens.operators.catalog import eligible_products
 from reviewlens.operators.ingest import ingest_reviews
 from reviewlens.operators.prepare import (
     clean_text,

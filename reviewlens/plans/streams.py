@@ -110,8 +110,10 @@ class HistoryBatchWriter(RS.RowsWriter):
         super().__call__(emitted, batch_id)
         spark = emitted.sparkSession
         touched = spark.read.parquet(f"{self.rows_path}/batch={batch_id}").select("product_id").distinct()
-        current = RS.current_versions(spark, self.rows_path).filter(F.col("outcome").isNotNull())
-        affected = current.join(touched, "product_id", "left_semi")
+        # Only the touched products' versions are deduplicated and re-scored.
+        versions = spark.read.schema(RS.VERSION).parquet(self.rows_path).join(touched, "product_id", "left_semi")
+        current = RS.dedup_reviews(versions, RS.CANONICAL_COLUMNS).filter(F.col("outcome").isNotNull())
+        affected = current
         hist = prior_history(affected).select(
             "review_id",
             "product_id",

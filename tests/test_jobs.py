@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.operators import audit
 from reviewlens.operators.ingest import ingest_reviews

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.schemas import ANNOTATIONS
 from reviewlens.sources import publish as pub
