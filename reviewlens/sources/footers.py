@@ -13,14 +13,22 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _schema_names(path: str) -> list[str]:
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return list(pq.read_schema("/" + path[len("file:") :].lstrip("/")).names)
+    if "://" in path:
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        return list(pq.read_schema(inner, filesystem=filesystem).names)
+    return list(pq.read_schema(path).names)
+
+
 def footer_columns(batches):
-    """Column names in each listed file's footer."""
+    """Column names in each listed file's footer; local paths and file-system URIs alike."""
     import pandas as pd
-    import pyarrow.parquet as pq
 
     for batch in batches:
-        out = []
-        for path in batch["path"]:
-            local = path[len("file:") :] if path.startswith("file:") else path
-            out.append((path, list(pq.read_schema(local).names)))
+        out = [(path, _schema_names(path)) for path in batch["path"]]
         yield pd.DataFrame(out, columns=["path", "columns"])
