@@ -248,3 +248,42 @@ def unresolved_breakdown(merged: DataFrame) -> DataFrame:
         .groupBy("weak_label_status", "human_label")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def phrase_agreement(sheet: DataFrame, rules=None) -> DataFrame:
+    """Per rule phrase: annotated reviews where it fires and how many people confirm its label.
+
+    ``sheet`` is the returned annotation sheet (text, rating and human label as shown to
+    people).  A phrase is confirmed on a row when the human label equals the phrase's rule
+    label.  One pass of conditional counts over the sheet, stacked into one row per phrase.
+    """
+    from reviewlens.functions import rules as R
+
+    rules = rules or R.DEFAULT_RULES
+    lowered = F.lower(F.col("cleaned_review_text"))
+    aggs, keys = [], []
+    for i, rule in enumerate(rules):
+        for j, phrase in enumerate(rule.phrases):
+            hit = F.coalesce(R.phrase_hit(lowered, phrase) & R.gate(rule, F.col("rating")), F.lit(False))
+            k = f"p{i}_{j}"
+            keys.append((k, rule.label, phrase))
+            aggs += [
+                F.count_if(hit).alias(f"{k}_a"),
+                F.count_if(hit & F.coalesce(F.col("human_label") == F.lit(rule.label), F.lit(False))).alias(f"{k}_c"),
+            ]
+    wide = sheet.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(label).alias("label"),
+                    F.lit(phrase).alias("phrase"),
+                    F.col(f"{k}_a").alias("annotated"),
+                    F.col(f"{k}_c").alias("confirmed"),
+                )
+                for k, label, phrase in keys
+            ]
+        )
+    ).alias("r")
+    out = wide.select(rows).select("r.*")
+    return out.withColumn("share", F.try_divide(F.col("confirmed").cast("double"), F.col("annotated")))

@@ -117,3 +117,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-by-six counts of human truth against weak prediction."""
     return metrics.confusion_matrix(_weak_pairs(spark, data_dir))
+
+
+def phrase_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule phrase, annotated reviews where it fires and how often people confirm its label."""
+    return audit.phrase_agreement(tables.annotations(spark, data_dir))

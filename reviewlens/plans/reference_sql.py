@@ -489,3 +489,18 @@ WITH per AS (SELECT parent_asin, count(*) AS rows FROM reviews GROUP BY parent_a
 ranked AS (SELECT *, row_number() OVER (ORDER BY rows DESC, parent_asin ASC NULLS LAST) AS rank FROM per)
 SELECT CAST(rank AS INTEGER) AS rank, parent_asin, rows, rows / (SELECT count(*) FROM reviews) AS share
 FROM ranked WHERE rank <= 20"""
+
+PHRASE_AGREEMENT_SQL = f"""
+WITH phrases(label, phrase, min_rating) AS (VALUES {_phrase_rows()})
+SELECT p.label, p.phrase,
+  count(*) FILTER (WHERE a.hit) AS annotated,
+  count(*) FILTER (WHERE a.hit AND a.human_label = p.label) AS confirmed,
+  CAST(count(*) FILTER (WHERE a.hit AND a.human_label = p.label) AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE a.hit), 0) AS share
+FROM phrases p LEFT JOIN LATERAL (
+  SELECT annotation_id, review_id, human_label,
+    coalesce(contains(lower(replace(cleaned_review_text, 'İ', 'i' || chr(775))), p.phrase)
+      AND (p.min_rating IS NULL OR coalesce(rating >= p.min_rating OR isnan(rating), false)), false) AS hit
+  FROM annotations
+) a ON TRUE
+GROUP BY 1, 2"""

@@ -45,6 +45,7 @@ CASES = [
     (audit.validate_annotations, R.ANNOTATION_CHECKS_SQL),
     (audit.confusion_matrix, R.WEAK_CONFUSION_SQL),
     (audit.accuracy_macro_f1, R.WEAK_ACCURACY_MACRO_F1_SQL),
+    (audit.phrase_agreement, R.PHRASE_AGREEMENT_SQL),
 ]
 
 
