@@ -295,3 +295,22 @@ def hot_products(reviews: DataFrame, top: int = 20) -> DataFrame:
     return ranked.crossJoin(total).select(
         "rank", "parent_asin", "rows", (F.col("rows") / F.col("__total")).alias("share")
     )
+
+
+def hot_products_monthly(reviews: DataFrame, top: int = 5) -> DataFrame:
+    """Per UTC month of posting, the ``top`` products by raw review rows and their share.
+
+    Shows whether one product's dominance grows over time.  A partial aggregate per
+    (month, product), then a per-month top-k whose literal bound Spark applies before the
+    shuffle as well; month totals come from a second small aggregate.
+    """
+    from pyspark.sql import Window
+
+    month = F.trunc(F.to_date(F.timestamp_millis("timestamp")), "month")
+    per = reviews.groupBy(month.alias("month"), "parent_asin").agg(F.count(F.lit(1)).alias("rows"))
+    totals = per.groupBy("month").agg(F.sum("rows").alias("__month_rows"))
+    order = Window.partitionBy("month").orderBy(F.col("rows").desc(), F.col("parent_asin").asc_nulls_last())
+    ranked = per.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.lit(top))
+    return ranked.join(totals, ranked["month"].eqNullSafe(totals["month"])).select(
+        ranked["month"], "rank", "parent_asin", "rows", (F.col("rows") / F.col("__month_rows")).alias("share")
+    )

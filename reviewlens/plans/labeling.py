@@ -87,3 +87,8 @@ def outcome_column() -> F.Column:
 def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the most raw reviews and their share of all reviews."""
     return summaries.hot_products(tables.reviews(spark, data_dir))
+
+
+def hot_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month, the five products with the most raw reviews and their share of the month."""
+    return summaries.hot_products_monthly(tables.reviews(spark, data_dir))

@@ -504,3 +504,16 @@ FROM phrases p LEFT JOIN LATERAL (
   FROM annotations
 ) a ON TRUE
 GROUP BY 1, 2"""
+
+HOT_PRODUCTS_MONTHLY_SQL = """
+WITH per AS (
+  SELECT date_trunc('month', make_timestamp(timestamp * 1000))::DATE AS month, parent_asin, count(*) AS rows
+  FROM reviews GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY rows DESC, parent_asin ASC NULLS LAST) AS rank,
+    sum(rows) OVER (PARTITION BY month) AS month_rows
+  FROM per
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, parent_asin, rows, rows / month_rows AS share
+FROM ranked WHERE rank <= 5"""
