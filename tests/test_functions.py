@@ -121,6 +121,7 @@ def test_clean_text_and_features(spark):
     assert all(r[0] == r[3] for r in got)
 
 
+# Review texts made up for the test: each case exercises one rule, the gate or a resolution.
 WEAK_CASES = [
     ("It STOPPED WORKING yesterday.", 1.0, "FUNCTIONALITY", "LABELED"),
     ("The headband cracked.", 2.0, "BUILD_QUALITY", "LABELED"),

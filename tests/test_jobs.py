@@ -54,6 +54,7 @@ CANON = "review_id string, product_id string, review_title string, review_text s
 
 
 def test_incremental_equals_full_recompute(spark, scratch):
+    # Made-up reviews: a late review, a blank winner with a worse later version, a vote bump.
     day = 86_400_000
     first = [
         ("a", "p", "t", "first review", 5.0, 10 * day, 1, True),

@@ -11,6 +11,7 @@ def _canon(spark, rows):
 
 
 def test_dedup_keeps_most_helpful_and_is_order_independent(spark):
+    # Made-up copies of reviews: vote bumps, an edited title, a null vote and null ids.
     rows = [
         ("r1", "p", "t", "x", 5.0, 1, 1, True),
         ("r1", "p", "t", "x", 5.0, 1, 9, True),
