@@ -40,6 +40,7 @@ from reviewlens.schemas import (
 )
 from reviewlens.sources import sheets
 from reviewlens.sources.parquet import read_declared
+from reviewlens.plans.tables import ScratchTables
 from reviewlens.sources.publish import _Fs, publish, recover
 
 
@@ -65,7 +66,8 @@ def run_preprocess(spark: SparkSession, canonical_path: str, output_path: str) -
     """Published canonical reviews to the published clean table (restoring an orphaned backup first)."""
     recover(spark, output_path)
     canonical = read_declared(spark, canonical_path, CANONICAL)
-    return publish(spark, preprocess_reviews(canonical, materialize=checkpointed), output_path)
+    with ScratchTables(spark) as scratch:
+        return publish(spark, preprocess_reviews(canonical, materialize=scratch.store), output_path)
 
 
 @dataclass
@@ -111,10 +113,12 @@ def run_annotation_sample(
 ) -> DataFrame:
     """Draw the sample once, write the blind and provenance sheets from the same stored rows."""
     labeled = read_declared(spark, labeled_path, LABELED_REVIEWS)
-    sample = checkpointed(sampling.annotation_sample(labeled, quotas, global_draw))
-    publish(spark, sampling.blind_sheet(sample), blind_csv, writer=sheets.write_sheet)
-    publish(spark, sampling.provenance_sheet(sample), provenance_csv, writer=sheets.write_sheet)
-    return sampling.sample_provenance(sample)
+    with ScratchTables(spark) as scratch:
+        sample = scratch.store(sampling.annotation_sample(labeled, quotas, global_draw))
+        publish(spark, sampling.blind_sheet(sample), blind_csv, writer=sheets.write_sheet)
+        publish(spark, sampling.provenance_sheet(sample), provenance_csv, writer=sheets.write_sheet)
+        report = sampling.sample_provenance(sample).collect()
+    return spark.createDataFrame(report, "weak_label_status string, weak_label string, rows bigint")
 
 
 @dataclass
@@ -263,27 +267,28 @@ def incremental_preprocess(spark: SparkSession, state_root: str, new_canonical:
     recover(spark, clean_path)
     fs = _Fs(spark, state_root)
     batch = new_canonical.select(*CANONICAL_COLUMNS)
-    if not fs.exists(winners_path):
-        winners = checkpointed(dedup_reviews(batch))
-        publish(spark, preprocess_reviews(winners, materialize=checkpointed), clean_path)
-        publish(spark, winners, winners_path)
-        return read_declared(spark, clean_path, CLEAN)
-    old_winners = read_declared(spark, winners_path, CANONICAL)
-    # Only ids present in the batch can change winner: dedup those, pass the rest through.
-    touched = batch.select("review_id").distinct()
-    old_touched = old_winners.join(touched, "review_id", "left_semi")
-    new_touched = checkpointed(dedup_reviews(old_touched.unionByName(batch)))
-    untouched = old_winners.join(touched, "review_id", "left_anti")
-    merged = checkpointed(untouched.unionByName(new_touched))
-    key = content_hash(new_touched, CANONICAL_COLUMNS)
-    new_keys = new_touched.select("review_id", "product_id", key.alias("__h"))
-    old_keys = old_touched.select("review_id", content_hash(old_touched, CANONICAL_COLUMNS).alias("__h"))
-    changed = new_keys.join(old_keys, ["review_id", "__h"], "left_anti")
-    affected = changed.select("product_id").distinct()
-    old_clean = read_declared(spark, clean_path, CLEAN)
-    kept = old_clean.join(affected, "product_id", "left_anti").select(*CLEAN_COLUMNS)
-    redo = _cleaned(merged.join(affected, "product_id", "left_semi"))
-    rebuilt = prior_history(checkpointed(redo)).select(*CLEAN_COLUMNS)
-    publish(spark, kept.unionByName(rebuilt), clean_path)
-    publish(spark, merged, winners_path)
+    with ScratchTables(spark) as scratch:
+        if not fs.exists(winners_path):
+            winners = scratch.store(dedup_reviews(batch))
+            publish(spark, preprocess_reviews(winners, materialize=scratch.store), clean_path)
+            publish(spark, winners, winners_path)
+            return read_declared(spark, clean_path, CLEAN)
+        old_winners = read_declared(spark, winners_path, CANONICAL)
+        # Only ids present in the batch can change winner: dedup those, pass the rest through.
+        touched = batch.select("review_id").distinct()
+        old_touched = old_winners.join(touched, "review_id", "left_semi")
+        new_touched = scratch.store(dedup_reviews(old_touched.unionByName(batch)))
+        untouched = old_winners.join(touched, "review_id", "left_anti")
+        merged = scratch.store(untouched.unionByName(new_touched))
+        key = content_hash(new_touched, CANONICAL_COLUMNS)
+        new_keys = new_touched.select("review_id", "product_id", key.alias("__h"))
+        old_keys = old_touched.select("review_id", content_hash(old_touched, CANONICAL_COLUMNS).alias("__h"))
+        changed = new_keys.join(old_keys, ["review_id", "__h"], "left_anti")
+        affected = changed.select("product_id").distinct()
+        old_clean = read_declared(spark, clean_path, CLEAN)
+        kept = old_clean.join(affected, "product_id", "left_anti").select(*CLEAN_COLUMNS)
+        redo = _cleaned(merged.join(affected, "product_id", "left_semi"))
+        rebuilt = prior_history(scratch.store(redo)).select(*CLEAN_COLUMNS)
+        publish(spark, kept.unionByName(rebuilt), clean_path)
+        publish(spark, merged, winners_path)
     return read_declared(spark, clean_path, CLEAN)

@@ -48,6 +48,41 @@ def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "annotations"), ANNOTATIONS)
 
 
+class ScratchTables:
+    """Intermediate copies a job writes in this run, removed when the job finishes.
+
+    Only folders this object created are removed, and only after the job's own outputs
+    are published, so nothing a reader or another run depends on is touched.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        from reviewlens.workspace import checkpoint_root, new_run_folder
+
+        try:
+            checkpoint_root(self.spark)
+        except RuntimeError:
+            return stored(df)
+        path = new_run_folder(self.spark, "stored")
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.paths.clear()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Cut the lineage: write ``df`` as Parquet under the session's shared checkpoint folder.
 
