@@ -7,9 +7,10 @@ is stateless column expressions.  Two stateful steps follow:
 * **Winners** (dedup and labels): a streaming aggregation keeps, per review id, the
   minimum of a struct ordered like the batch dedup (most votes, nulls last, then smallest
   content hash).  It runs in the JVM with its state in the state store; in update mode each
-  micro-batch emits the ids whose winner changed, which ``foreachBatch`` writes under the
-  batch id (overwriting that batch's folder, so a replayed batch changes nothing).  The
-  current table is the best emitted version per id, equal to a batch dedup of all input.
+  micro-batch emits the current winner of every id that received rows, which
+  ``foreachBatch`` writes under the batch id (overwriting that batch's folder, so a replayed
+  batch changes nothing).  The current table is the best emitted version per id, equal to
+  a batch dedup of all input.
 * **Outcome counts**: counting needs the outcome a new winner replaces, which an
   aggregation cannot expose, so a narrow ``applyInPandasWithState`` keeps per id only the
   winning key and outcome and emits (old outcome, new outcome) pairs; ``foreachBatch``
@@ -68,7 +69,7 @@ def versions(raw: DataFrame, eligible_ids: DataFrame) -> DataFrame:
 
 
 def winners(version_stream: DataFrame) -> DataFrame:
-    """Per micro-batch, the versions that are now the winner of their id (a JVM aggregation)."""
+    """Per micro-batch, the current winner of every id that received rows (a JVM aggregation)."""
     order = F.struct(
         F.col("helpful_votes").isNull().alias("__missing"),
         F.bitwise_not(F.col("helpful_votes")).alias("__fewer"),
