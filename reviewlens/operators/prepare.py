@@ -52,7 +52,8 @@ def clean_text(df: DataFrame, source: str = "review_text") -> DataFrame:
     """
     cleaned = TX.cleaned_text(F.col(source))
     kept = F.filter(F.array(cleaned), lambda c: c.isNotNull() & (c != F.lit("")))
-    return df.select("*", F.explode(kept).alias("cleaned_review_text"))
+    out = df.select("*", F.explode(kept).alias("__rl_cleaned"))
+    return out.drop("cleaned_review_text").withColumnRenamed("__rl_cleaned", "cleaned_review_text")
 
 
 def review_time_fields(df: DataFrame, ts: str = "timestamp") -> DataFrame:

@@ -100,3 +100,13 @@ def test_preprocess_drops_blank_before_history(spark):
     assert r.review_id == "ok" and r.cleaned_review_text == "Sound good"
     assert r.product_prior_review_count == 0 and r.product_prior_average_rating is None
     assert r.review_text == "Sound<br>good"
+
+
+def test_cleaning_the_cleaned_text_changes_nothing(spark):
+    from reviewlens.operators.prepare import clean_text
+
+    df = spark.createDataFrame([("a", "x<br/>  y\t"), ("b", "<br>")], "review_id string, review_text string")
+    once = clean_text(df)
+    twice = clean_text(once, source="cleaned_review_text")
+    assert twice.columns == once.columns
+    assert [tuple(r) for r in twice.collect()] == [tuple(r) for r in once.collect()] == [("a", "x<br/>  y\t", "x y")]
