@@ -314,3 +314,30 @@ def hot_products_monthly(reviews: DataFrame, top: int = 5) -> DataFrame:
     return ranked.join(totals, ranked["month"].eqNullSafe(totals["month"])).select(
         ranked["month"], "rank", "parent_asin", "rows", (F.col("rows") / F.col("__month_rows")).alias("share")
     )
+
+
+def phrase_drift(labeled: DataFrame, rules=R.DEFAULT_RULES) -> DataFrame:
+    """Per UTC month and rule phrase: clean reviews it fires on and its share of the month.
+
+    One aggregate grouped by month with a conditional count per phrase (partial
+    aggregation, so a busy month is combined on the map side), stacked into rows.
+    """
+    lowered = F.lower(F.col("cleaned_review_text"))
+    keys, aggs = [], []
+    for i, rule in enumerate(rules):
+        for j, phrase in enumerate(rule.phrases):
+            hit = F.coalesce(R.phrase_hit(lowered, phrase) & R.gate(rule, F.col("rating")), F.lit(False))
+            k = f"p{i}_{j}"
+            keys.append((k, rule.label, phrase))
+            aggs.append(F.count_if(hit).alias(k))
+    wide = labeled.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("reviews"), *aggs)
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(label).alias("label"), F.lit(phrase).alias("phrase"), F.col(k).alias("matches"))
+                for k, label, phrase in keys
+            ]
+        )
+    ).alias("r")
+    out = wide.select("month", "reviews", stacked).select("month", "r.label", "r.phrase", "r.matches", "reviews")
+    return out.withColumn("share", F.col("matches") / F.col("reviews"))

@@ -92,3 +92,8 @@ def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month, the five products with the most raw reviews and their share of the month."""
     return summaries.hot_products_monthly(tables.reviews(spark, data_dir))
+
+
+def phrase_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month, how often each rule phrase fires over clean reviews."""
+    return summaries.phrase_drift(tables.labeled_without_history(spark, data_dir))

@@ -517,3 +517,21 @@ ranked AS (
 )
 SELECT month, CAST(rank AS INTEGER) AS rank, parent_asin, rows, rows / month_rows AS share
 FROM ranked WHERE rank <= 5"""
+
+PHRASE_DRIFT_SQL = (
+    _UP_TO_LABELED
+    + f""",
+phrases(label, phrase, min_rating) AS (VALUES {_phrase_rows()}),
+months AS (SELECT date_trunc('month', review_date)::DATE AS month, count(*) AS reviews FROM labeled GROUP BY 1)
+SELECT m.month, p.label, p.phrase,
+  (SELECT count(*) FROM labeled l
+   WHERE date_trunc('month', l.review_date)::DATE IS NOT DISTINCT FROM m.month
+     AND contains(lower(replace(l.cleaned_review_text, 'İ', 'i' || chr(775))), p.phrase)
+     AND (p.min_rating IS NULL OR coalesce(l.rating >= p.min_rating OR isnan(l.rating), false))) AS matches,
+  m.reviews,
+  (SELECT count(*) FROM labeled l
+   WHERE date_trunc('month', l.review_date)::DATE IS NOT DISTINCT FROM m.month
+     AND contains(lower(replace(l.cleaned_review_text, 'İ', 'i' || chr(775))), p.phrase)
+     AND (p.min_rating IS NULL OR coalesce(l.rating >= p.min_rating OR isnan(l.rating), false))) / m.reviews AS share
+FROM months m CROSS JOIN phrases p"""
+)
