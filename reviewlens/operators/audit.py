@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.common import attach_row
 from reviewlens.schemas import ABSTAIN, CONFLICT, LABELED, LABELS
 
 ANNOTATION_REQUIRED = ["annotation_id", "review_id", "cleaned_review_text", "rating", "human_label", "notes"]
@@ -150,7 +151,7 @@ def id_reconciliation(annotations: DataFrame, labeled: DataFrame) -> DataFrame:
     matched = lab_ids.join(sheet_ids, "review_id", "left_semi").agg(F.count_distinct("review_id").alias("matched"))
     n_sheet = sheet_ids.agg(F.count(F.lit(1)).alias("annotated_ids"))
     n_lab = lab_ids.agg(F.count(F.lit(1)).alias("labeled_ids"))
-    out = n_sheet.crossJoin(n_lab).crossJoin(matched)
+    out = attach_row(attach_row(n_sheet, n_lab), matched)
     return out.select(
         "annotated_ids",
         (F.col("annotated_ids") - F.col("matched")).alias("unknown_ids"),
@@ -182,7 +183,8 @@ def validate_provenance(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("__rep_a") > 1).alias("ra"),
         F.count_if(F.col("__rep_r") > 1).alias("rr"),
-    ).crossJoin(recon)
+    )
+    base = attach_row(base, recon)
     rows = [
         ("missing_columns", F.lit(n_missing)),
         ("row_count", F.when(F.first("n") != F.lit(expected_rows), 1).otherwise(0)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.common import attach_row
 from reviewlens.schemas import LABELED
 
 
@@ -56,7 +57,7 @@ def training_funnel(labeled: DataFrame, heldout: DataFrame) -> DataFrame:
         F.count_if(cand & held).alias("removed"),
     )
     n_ids = ids.agg(F.count(F.lit(1)).alias("heldout_ids"))
-    out = counts.crossJoin(n_ids)
+    out = attach_row(counts, n_ids)
     return out.select(
         "all_rows",
         "candidates",
@@ -82,7 +83,7 @@ def validate_training_set(
         F.count_if(~F.coalesce(F.col("weak_label_status") == F.lit(LABELED), F.lit(False))).alias("bad"),
     )
     re_read = (written if written is not None else training).agg(F.count(F.lit(1)).alias("m"))
-    base = repeated.crossJoin(leak).crossJoin(train).crossJoin(re_read)
+    base = attach_row(attach_row(attach_row(repeated, leak), train), re_read)
     rows = [
         ("repeated_heldout_ids", F.first("rep")),
         ("null_weak_label", F.first("nulls")),

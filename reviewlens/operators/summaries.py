@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import rules as R
+from reviewlens.operators.common import attach_row
 from reviewlens.operators.weak import outcome
 from reviewlens.schemas import ABSTAIN, CONFLICT, LABELED
 
@@ -292,7 +293,7 @@ def hot_products(reviews: DataFrame, top: int = 20) -> DataFrame:
     ranked = best.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("parent_asin").asc_nulls_last()))
     )
-    return ranked.crossJoin(total).select(
+    return attach_row(ranked, total).select(
         "rank", "parent_asin", "rows", (F.col("rows") / F.col("__total")).alias("share")
     )
 
