@@ -115,3 +115,16 @@ def test_labeling_job_releases_cache_on_failure(spark, small, scratch, monkeypat
         jobs.run_labeling(spark, clean_path, os.path.join(scratch, "labeled"))
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
     assert not os.path.exists(os.path.join(scratch, "labeled"))
+
+
+def test_command_line_writes_a_report(spark, small, scratch):
+    from reviewlens.__main__ import find_report, main
+
+    _, _, folder = small
+    out = os.path.join(scratch, "counts")
+    assert main(["report", "complaint_class_counts", folder, out]) == 0
+    got = {r.outcome: r.reviews for r in spark.read.parquet(out).collect()}
+    want = {r.outcome: r.reviews for r in find_report("complaint_class_counts")(spark, folder).collect()}
+    assert got == want and got
+    with pytest.raises(SystemExit):
+        find_report("no_such_report")
