@@ -36,7 +36,7 @@ def _repeated_rows(df: DataFrame, key: str) -> F.Column:
     return F.count(F.lit(1)).over(Window.partitionBy(F.col(key)))
 
 
-def _checks_table(spark, rows: list[tuple[str, F.Column]], source: DataFrame) -> DataFrame:
+def _check_rows(spark, rows: list[tuple[str, F.Column]], source: DataFrame) -> DataFrame:
     """Evaluate named violation counts as one aggregate and stack them in order."""
     wide = source.agg(*[c.cast("bigint").alias(f"c{i}") for i, (_, c) in enumerate(rows)])
     stacked = F.explode(
@@ -80,7 +80,7 @@ def validate_annotations(
         ("blank_label", F.count_if(blank)),
         ("invalid_label", F.count_if(~blank & ~label.isin(list(allowed)))),
     ]
-    return _checks_table(sheet.sparkSession, rows, df)
+    return _check_rows(sheet.sparkSession, rows, df)
 
 
 def annotation_offenders(sheet: DataFrame, allowed=tuple(LABELS)) -> DataFrame:
@@ -193,7 +193,7 @@ def validate_provenance(
         ("missing_from_provenance", F.first("mfp")),
         ("missing_from_annotations", F.first("mfa")),
     ]
-    return _checks_table(sheet.sparkSession, rows, base)
+    return _check_rows(sheet.sparkSession, rows, base)
 
 
 def merge_annotations(annotations: DataFrame, labeled: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def validate_training_set(
     annotations: DataFrame, training: DataFrame, written: DataFrame | None = None
 ) -> DataFrame:
     """Five integrity checks in order; ``written`` is the re-read output when there is one."""
-    from reviewlens.operators.audit import _checks_table
+    from reviewlens.operators.audit import _check_rows
 
     held = heldout_ids(annotations)
     repeated = held.agg(F.count_if(F.col("sheet_rows") > 1).alias("rep"))
@@ -91,4 +91,4 @@ def validate_training_set(
         ("leaked_ids", F.first("leak")),
         ("row_count_mismatch", F.abs(F.first("n") - F.first("m"))),
     ]
-    return _checks_table(training.sparkSession, rows, base)
+    return _check_rows(training.sparkSession, rows, base)
