@@ -11,6 +11,7 @@ UTF-8 bytes cuts the characters correctly. A null text counts as an empty one.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -215,3 +216,15 @@ def covered(starts: np.ndarray, length, total: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, starts + length, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def text_keys(part: pa.RecordBatch, texts: Texts) -> np.ndarray:
+    """A 64-bit name of each document from its id and whole text.
+
+    Steps that read the documents again find them by it, also where ids are null or repeat.
+    """
+    keys = (
+        hashlib.blake2b(texts.bytes_of(i), digest_size=8, salt=str(doc_id).encode()[-16:]).digest()
+        for i, doc_id in enumerate(part.column("doc_id").to_pylist())
+    )
+    return np.frombuffer(b"".join(keys), np.uint64)
