@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 18
@@ -119,30 +121,57 @@ def as_texts(column: pa.Array) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cuts a batch between rows into parts whose texts have about ``SLICE_BYTES`` or less."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
     total, begin = np.cumsum(sizes, dtype=np.int64), 0
     while begin < batch.num_rows:
         before = total[begin - 1] if begin else 0
         end = max(begin + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
         part = batch.slice(begin, end - begin)
-        yield part, as_texts(part.column(column))
+        yield part, as_texts(part.column("text"))
         begin = end
 
 
-def map_texts(
-    documents: DataFrame, schema: str, compute: Callable[[pa.RecordBatch, Texts], dict], text: str = "text"
-) -> DataFrame:
-    """Applies ``compute`` to slices of whole texts; it returns the columns of ``schema``."""
+def map_texts(documents: DataFrame, schema: str, compute: Callable[[pa.RecordBatch, Texts], dict]) -> DataFrame:
+    """Applies ``compute`` to slices of whole texts; it returns the columns of ``schema``.
+
+    A column ``rest`` of ``documents`` is handed through behind them.
+    """
+    fields = StructType.fromDDL(schema)
+    if "rest" in documents.columns:
+        fields = fields.add(documents.schema["rest"])
 
     def run(batches):
         for batch in batches:
-            for part, texts in slices(batch, text):
+            for part, texts in slices(batch):
                 columns = compute(part, texts)
+                if "rest" in part.schema.names:
+                    columns["rest"] = part.column("rest")
                 yield pa.RecordBatch.from_arrays([_arrow(x) for x in columns.values()], list(columns))
 
-    return documents.mapInArrow(run, schema)
+    return documents.mapInArrow(run, fields)
+
+
+def pack_rest(documents: DataFrame) -> DataFrame:
+    """Documents as doc_id, text and ``rest``, which holds all other columns whatever their names."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("rest"))
+
+
+def unpack_rest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the documents that ``pack_rest`` got, in their order."""
+    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"rest.`{c}`").alias(c) for c in columns])
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """Documents as ``pack_rest`` gives them, with the name of each as doc_key."""
+
+    def compute(part, texts):
+        names = signed(text_keys(part, texts))
+        return {"doc_id": part.column("doc_id"), "text": part.column("text"), "doc_key": names}
+
+    return map_texts(pack_rest(documents), "doc_id long, text string, doc_key long", compute)
 
 
 def _arrow(values) -> pa.Array:

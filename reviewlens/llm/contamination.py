@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm import bytetext
-from reviewlens.llm.bytetext import map_texts, signed
+from reviewlens.llm.bytetext import keyed, map_texts, signed, unpack_rest
 from reviewlens.llm.key_filter import KeyFilter
 from reviewlens.llm.storage import stored
 
@@ -165,6 +165,12 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> D
     return joined.select("doc_id", "doc_key", "n_words", n_hit, item_ids, (n_hit > 0).alias("contaminated"))
 
 
+def without_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that hold no passage of an item; all columns stay."""
+    found = contamination(documents, items).where("contaminated").select("doc_key")
+    return unpack_rest(keyed(documents).join(found, "doc_key", "left_anti"), documents.columns)
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that also stand in the benchmark, with a digest of the items."""
     documents, items = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))

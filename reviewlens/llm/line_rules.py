@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import bytetext
-from reviewlens.llm.bytetext import Texts, find_words, map_texts
+from reviewlens.llm.bytetext import Texts, find_words, map_texts, pack_rest, unpack_rest
 
 #: Phrases of consent banners, page footers and error pages.
 BOILERPLATE = (
@@ -115,7 +115,7 @@ def measure(texts: Texts) -> tuple[dict, list[bytes | None]]:
 def clean_lines(documents: DataFrame, with_text: bool = True) -> DataFrame:
     """Cleans every whole text line by line and says which documents to keep.
 
-    Returns a row per row of ``documents`` (doc_id, text; other columns are ignored): doc_id,
+    Returns a row per row of ``documents`` (doc_id, text): doc_id,
     the base figures (words, code points in words, symbols, repeated lines, words in
     repeated runs of three), base_failed (fewer than 50 words, or more than half of them in
     repeated runs), n_lost_words (words of the removed lines), kept (neither base_failed nor
@@ -130,13 +130,21 @@ def clean_lines(documents: DataFrame, with_text: bool = True) -> DataFrame:
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
     schema = "doc_id long, " + ", ".join(f"{n} long" for n in names) + ", cleaned_text string" * with_text
-    measured = map_texts(documents.select("doc_id", "text"), schema, compute)
+    measured = map_texts(documents, schema, compute)
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * n)
     kept = ~F.col("base_failed") & (F.col("n_lost_words") <= MAX_LOST * n)
     return measured.withColumn("base_failed", failed).withColumn("kept", kept)
 
 
+def keep_clean(documents: DataFrame) -> DataFrame:
+    """The documents that the rules keep, without their failed lines; all columns stay."""
+    judged = clean_lines(pack_rest(documents).withColumn("rest", F.struct("text", "rest"))).where("kept")
+    text = F.coalesce("cleaned_text", "rest.text").alias("text")
+    return unpack_rest(judged.select("doc_id", text, F.col("rest.rest").alias("rest")), documents.columns)
+
+
 def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-rule figures and verdict of every document, to tune the rules before a filter run."""
-    return clean_lines(spark.read.parquet(f"{data_dir}/documents.parquet"), with_text=False)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return clean_lines(documents.select("doc_id", "text"), with_text=False)

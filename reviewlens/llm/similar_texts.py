@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import bytetext
-from reviewlens.llm.bytetext import Texts, map_texts, signed
+from reviewlens.llm.bytetext import Texts, keyed, map_texts, signed, unpack_rest
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.key_filter import KeyFilter
 from reviewlens.llm.storage import stored
@@ -130,8 +130,8 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     """Groups documents that n-gram similarity of ``percent`` or more links, directly or through others.
 
     Words are separated by ASCII white space, with A-Z lower-cased; ``length`` words make an n-gram.
-    Returns a row per row of ``documents``: doc_id, n_shingles (size of its set) and component_id (the
-    smallest doc_id of its group). Null, empty and blank texts have an empty set and stand alone.
+    Returns a row per row of ``documents``: doc_id, n_shingles (size of its set), component_id (the
+    smallest doc_id of its group), doc_key and group_key (names of the document and group). Null, empty and blank texts have an empty set and stand alone.
     Repeated rows are in one group; null ids take part but never name a group of others.
     """
     documents = documents.select("doc_id", "text")
@@ -166,12 +166,22 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     roots = connected_components(links)
     placed = sets.join(roots, sets.doc_key == roots.node, "left").withColumn("root", F.coalesce("root", "doc_key"))
     names = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = placed.join(names, "root").select("set_key", "component_id")
-    out = listed.where("size > 0").join(named, "set_key").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
-    alone = listed.where("size = 0").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return out.union(alone)
+    named = placed.join(names, "root").select("set_key", "component_id", F.col("root").alias("group_key"))
+    alone = listed.where("size = 0").withColumn("component_id", F.col("doc_id")).withColumn("group_key", F.col("doc_key"))
+    out = listed.where("size > 0").join(named, "set_key").unionByName(alone)
+    return out.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "doc_key", "group_key")
+
+
+def one_per_group(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates; all columns stay."""
+    groups = similar_groups(documents, length, percent).groupBy("group_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "doc_key")).alias("first")
+    kept = groups.agg(first).select("first.doc_key")
+    rows = keyed(documents).join(kept, "doc_key").dropDuplicates(["doc_key"])
+    return unpack_rest(rows, documents.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
-    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), length=3, percent=90)
+    groups = similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), length=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
