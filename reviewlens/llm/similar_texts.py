@@ -27,7 +27,7 @@ from reviewlens.llm import bytetext
 from reviewlens.llm.bytetext import Texts, keyed, map_texts, signed, unpack_rest
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.key_filter import KeyFilter
-from reviewlens.llm.storage import stored
+from reviewlens.llm.storage import Scratch, stored
 
 RARITY_BUCKETS = 1 << 17
 
@@ -134,39 +134,45 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     smallest doc_id of its group), doc_key and group_key (names of the document and group). Null, empty and blank texts have an empty set and stand alone.
     Repeated rows are in one group; null ids take part but never name a group of others.
     """
-    documents = documents.select("doc_id", "text")
+    with Scratch() as scratch:
+        return stored(_groups(documents.select("doc_id", "text"), length, percent, scratch), "groups")
+
+
+def _groups(documents: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     counts = _count_buckets(documents, length)
-    listed = stored(_prefixes(documents, length, percent, counts), "prefixes")
+    listed = scratch.store(_prefixes(documents, length, percent, counts), "prefixes")
     sets = listed.where("size > 0").groupBy("set_key")
-    details = F.min_by(F.struct("size", "parity", "prefix"), "doc_key").alias("set")
-    sets = sets.agg(F.min("doc_key").alias("doc_key"), F.min("doc_id").alias("smallest"), details)
-    sets = stored(sets.select("set_key", "doc_key", "smallest", "set.*"), "sets")
+    sets = scratch.store(sets.agg(F.min("doc_key").alias("doc_key"), F.min("doc_id").alias("smallest")), "sets")
 
-    postings = sets.select("doc_key", "size", "parity", F.posexplode("prefix").alias("place", "gram"))
+    # one document stands for all with the same set; n-grams of one set only give no pair
+    standing = listed.join(sets.select("doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    postings = standing.select("doc_key", "size", "parity", F.posexplode("prefix").alias("place", "gram"))
+    shared = postings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    postings = scratch.store(postings.join(shared, "gram", "left_semi"), "postings")
     hub = F.min_by(F.struct("doc_key", "size", "parity", "place"), F.struct("place", "doc_key")).alias("hub")
-    shared = postings.groupBy("gram").agg(F.count("*").alias("n"), hub).where("n > 1").select("gram", "hub.*")
-    postings = stored(postings.join(shared.select("gram"), "gram"), "postings")
+    hubs = postings.groupBy("gram").agg(hub).select("gram", "hub.*")
 
-    a, b = shared.alias("a"), postings.alias("b")
+    a, b = hubs.alias("a"), postings.alias("b")
     pairs = a.join(b, F.col("a.gram") == F.col("b.gram")).where("a.doc_key <> b.doc_key").where(_may_link(percent))
     ordered = [F.least("a.doc_key", "b.doc_key").alias("a"), F.greatest("a.doc_key", "b.doc_key").alias("b")]
-    hubs = stored(pairs.select(*ordered).distinct(), "pairs")
-    links = stored(_verified(hubs, documents, length, percent), "links")
+    compared = scratch.store(pairs.select(*ordered).distinct(), "pairs")
+    links = scratch.store(_verified(compared, documents, length, percent), "links")
 
-    roots = connected_components(links)
+    roots = connected_components(links, scratch)
     grouped = postings.join(roots, postings.doc_key == roots.node, "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "doc_key")).drop("node", "root")
     mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    grouped = stored(grouped.join(mixed.where("low < high").select("gram"), "gram"), "postings")
+    grouped = scratch.store(grouped.join(mixed.where("low < high").select("gram"), "gram", "left_semi"), "postings")
     a, b = grouped.alias("a"), grouped.alias("b")
     pairs = a.join(b, F.col("a.gram") == F.col("b.gram")).where("a.doc_key < b.doc_key AND a.group <> b.group")
-    rest = pairs.where(_may_link(percent)).select(*ordered).distinct().join(hubs, ["a", "b"], "left_anti")
-    links = links.union(_verified(stored(rest, "pairs"), documents, length, percent))
+    rest = pairs.where(_may_link(percent)).select(*ordered).distinct().join(compared, ["a", "b"], "left_anti")
+    rest = _verified(scratch.store(rest, "pairs"), documents, length, percent)
 
-    roots = connected_components(links)
+    roots = connected_components(links.union(rest), scratch)
     placed = sets.join(roots, sets.doc_key == roots.node, "left").withColumn("root", F.coalesce("root", "doc_key"))
     names = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = placed.join(names, "root").select("set_key", "component_id", F.col("root").alias("group_key"))
+    listed = listed.select("doc_id", "doc_key", "size", "set_key")
     alone = listed.where("size = 0").withColumn("component_id", F.col("doc_id")).withColumn("group_key", F.col("doc_key"))
     out = listed.where("size > 0").join(named, "set_key").unionByName(alone)
     return out.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "doc_key", "group_key")

@@ -26,3 +26,21 @@ class StoredTable:
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     return StoredTable(rows, name).read()
+
+
+class Scratch:
+    """Tables that only the steps inside a ``with`` block read; they are deleted at its end."""
+
+    def __init__(self) -> None:
+        self.tables: list[StoredTable] = []
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        self.tables.append(StoredTable(rows, name))
+        return self.tables[-1].read()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for table in self.tables:
+            table.remove()
