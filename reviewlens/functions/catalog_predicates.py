@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,23 +34,8 @@ def in_category(categories: Column, category: str = HEADPHONE_CATEGORY) -> Colum
 
 
 def title_terms_pattern(terms: list[str] = HEADPHONE_TITLE_TERMS) -> str:
-    """A regex for any term that touches no ASCII letter or digit on either side.
-
-    ASCII-only folding is spelled out with character classes, because Java's ``(?i)`` and
-    Python's ignore-case fold a few non-ASCII letters differently.
-    """
-
-    def fold(term: str) -> str:
-        out = []
-        for ch in term:
-            if ch.isascii() and ch.isalpha():
-                out.append(f"[{ch.lower()}{ch.upper()}]")
-            else:
-                out.append("\\" + ch if ch in r"\.^$|?*+()[]{}-" else ch)
-        return "".join(out)
-
-    alternatives = "|".join(fold(t) for t in sorted(terms, key=len, reverse=True))
-    return f"(?<![A-Za-z0-9])(?:{alternatives})(?![A-Za-z0-9])"
+    """A pattern for any term, in any letter case, that touches no ASCII letter or digit."""
+    return f"(?i)(?<![A-Za-z0-9])(?:{'|'.join(map(re.escape, terms))})(?![A-Za-z0-9])"
 
 
 def title_match(title: Column, terms: list[str] = HEADPHONE_TITLE_TERMS) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.workspace import new_run_folder
 from reviewlens.operators.common import attach_row
 from reviewlens.schemas import ABSTAIN, CONFLICT, LABELED, LABELS
 
@@ -30,10 +31,14 @@ class ValidationError(ValueError):
 
 
 def _repeated_rows(df: DataFrame, key: str) -> F.Column:
-    """Rows whose ``key`` value occurs more than once; null values are equal to each other."""
-    from pyspark.sql import Window
+    """Number of rows whose ``key`` value occurs more than once; null values are equal to each other."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
+
 
-    return F.count(F.lit(1)).over(Window.partitionBy(F.col(key)))
+def _is_blank(label: F.Column) -> F.Column:
+    """Null, or nothing but white space of any kind."""
+    return label.isNull() | label.rlike(r"(?U)\A\s*\z")
 
 
 def _check_rows(spark, rows: list[tuple[str, F.Column]], source: DataFrame) -> DataFrame:
@@ -65,18 +70,15 @@ def _with_missing(df: DataFrame, required: list[str]) -> tuple[DataFrame, int]:
 def validate_annotations(
     sheet: DataFrame, expected_rows: int = DEFAULT_SHEET_ROWS, allowed=tuple(LABELS)
 ) -> DataFrame:
-    """Seven checks of a returned sheet: columns, size, unique ids, blank and invalid labels."""
+    """Checks of a returned sheet: columns, size, unique ids, blank and invalid labels."""
     df, n_missing = _with_missing(sheet, ANNOTATION_REQUIRED)
-    df = df.withColumn("__rep_a", _repeated_rows(df, "annotation_id")).withColumn(
-        "__rep_r", _repeated_rows(df, "review_id")
-    )
     label = F.col("human_label").cast("string")
-    blank = label.isNull() | (F.trim(label) == F.lit(""))
+    blank = _is_blank(label)
     rows = [
         ("missing_columns", F.lit(n_missing)),
         ("row_count", F.when(F.count(F.lit(1)) != F.lit(expected_rows), 1).otherwise(0)),
-        ("repeated_annotation_id", F.count_if(F.col("__rep_a") > 1)),
-        ("repeated_review_id", F.count_if(F.col("__rep_r") > 1)),
+        ("repeated_annotation_id", F.first(_repeated_rows(df, "annotation_id"))),
+        ("repeated_review_id", F.first(_repeated_rows(df, "review_id"))),
         ("blank_label", F.count_if(blank)),
         ("invalid_label", F.count_if(~blank & ~label.isin(list(allowed)))),
     ]
@@ -86,7 +88,7 @@ def validate_annotations(
 def annotation_offenders(sheet: DataFrame, allowed=tuple(LABELS)) -> DataFrame:
     """The offending values behind failed checks: (check, value, rows)."""
     label = F.col("human_label")
-    blank = label.isNull() | (F.trim(label) == F.lit(""))
+    blank = _is_blank(label)
     parts = []
     for key, name in (("annotation_id", "repeated_annotation_id"), ("review_id", "repeated_review_id")):
         if key in sheet.columns:
@@ -116,14 +118,18 @@ def annotation_offenders(sheet: DataFrame, allowed=tuple(LABELS)) -> DataFrame:
 
 
 def raise_first_failure(checks: DataFrame, offenders: DataFrame | None = None) -> None:
-    """Raise :class:`ValidationError` for the first failed check in order (a tiny collect)."""
+    """Raise :class:`ValidationError` for the first failed check in order.
+
+    All offending values are written to a table that the error names.
+    """
     failed = checks.filter(~F.col("passed")).orderBy("check_order").collect()
     if failed:
         first = failed[0]
         detail = ""
         if offenders is not None:
-            vals = offenders.filter(F.col("check") == first.check).limit(20).collect()
-            detail = f": {[v.value for v in vals]}" if vals else ""
+            path = new_run_folder(checks.sparkSession, "offenders")
+            offenders.filter(F.col("check") == first.check).write.parquet(path)
+            detail = f"; they are listed in {path}"
         raise ValidationError(f"{first.check} failed with {first.violations} violations{detail}")
 
 
@@ -176,13 +182,10 @@ def validate_provenance(
         F.count_if(F.col("__in_ann") & F.col("__in_prov").isNull()).alias("mfp"),
         F.count_if(F.col("__in_prov") & F.col("__in_ann").isNull()).alias("mfa"),
     )
-    df = df.withColumn("__rep_a", _repeated_rows(df, "annotation_id")).withColumn(
-        "__rep_r", _repeated_rows(df, "review_id")
-    )
     base = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("__rep_a") > 1).alias("ra"),
-        F.count_if(F.col("__rep_r") > 1).alias("rr"),
+        F.first(_repeated_rows(df, "annotation_id")).alias("ra"),
+        F.first(_repeated_rows(df, "review_id")).alias("rr"),
     )
     base = attach_row(base, recon)
     rows = [

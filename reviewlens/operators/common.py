@@ -3,17 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_ONE = "__rl_one"
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (a global count, say) to every row of ``df``.
 
-    ``one_row`` must be a global aggregate, so it holds exactly one row; it is broadcast and
-    joined on a constant key, which never multiplies rows.
+    They are scalar subqueries: Spark computes them once and uses them as constants.
     """
-    left = df.withColumn(_ONE, F.lit(1))
-    right = F.broadcast(one_row.withColumn(_ONE, F.lit(1)))
-    return left.join(right, _ONE).drop(_ONE)
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

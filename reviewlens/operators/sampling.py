@@ -144,9 +144,9 @@ def split_quotas(class_counts: DataFrame, fraction: float = 0.2) -> DataFrame:
     c = class_counts
     c = c.withColumn("__n", F.sum("n_c").over(all_w))
     c = c.withColumn("__v", F.ceil(F.lit(fraction) * F.col("__n")))
-    c = c.withColumn("__exact", F.col("__v") * F.col("n_c") / F.col("__n"))
-    c = c.withColumn("__base", F.floor("__exact"))
-    c = c.withColumn("__frac", F.col("__exact") - F.col("__base"))
+    share = F.col("__v").cast("decimal(19,0)") * F.col("n_c").cast("decimal(19,0)")  # whole numbers, so ties are exact
+    c = c.withColumn("__frac", share % F.col("__n"))
+    c = c.withColumn("__base", ((share - F.col("__frac")) / F.col("__n")).cast("bigint"))
     c = c.withColumn("__left", F.col("__v") - F.sum("__base").over(all_w))
     order = Window.orderBy(F.col("__frac").desc(), F.col("weak_label").asc())
     c = c.withColumn("__pos", F.row_number().over(order))

@@ -122,7 +122,7 @@ def conflict_pairs(votes: DataFrame) -> DataFrame:
     pairs = a.select(
         "review_id",
         "label_a",
-        F.explode(F.slice("v", F.col("ia") + 2, F.lit(1000))).alias("label_b"),
+        F.explode(F.slice("v", F.col("ia") + 2, F.size("v"))).alias("label_b"),
     )
     return pairs.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("reviews"))
 
@@ -220,34 +220,14 @@ def review_length_percentiles(
     )
 
 
-def approx_reviewers_per_product(reviews: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct reviewers per product: a HyperLogLog++ estimate, exact for small products.
+def reviewers_per_product(reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers and rows per product.
 
-    Every product gets a fixed-size sketch (relative error about ``rsd``) and an exact row
-    count in one partial aggregate.  Sketches are not exact for small groups, so products
-    whose estimate is at most ``exact_below`` are recounted exactly from their distinct
-    (product, user) pairs; large products, hot ones included, never take that path, so the
-    pair shuffle stays bounded by the small products' rows.
+    Rows are first counted per (product, user), which spreads a hot product over all tasks.
     """
-    base = reviews.groupBy("parent_asin").agg(
-        F.approx_count_distinct("user_id", rsd).alias("__estimate"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    small = base.filter(F.col("__estimate") <= exact_below).select("parent_asin")
-    pairs = (
-        reviews.select("parent_asin", "user_id")
-        .filter(F.col("user_id").isNotNull())
-        .join(small, "parent_asin", "left_semi")
-        .distinct()
-    )
-    exact = pairs.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("__exact"))
-    return base.join(exact, "parent_asin", "left").select(
-        "parent_asin",
-        F.when(F.col("__estimate") <= exact_below, F.coalesce("__exact", F.lit(0)))
-        .otherwise(F.col("__estimate"))
-        .cast("bigint")
-        .alias("reviewers"),
-        "rows",
+    pairs = reviews.groupBy("parent_asin", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("parent_asin").agg(
+        F.count("user_id").alias("reviewers"), F.sum("n").cast("bigint").alias("rows")
     )
 
 
@@ -307,7 +287,7 @@ def hot_products_monthly(reviews: DataFrame, top: int = 5) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    month = F.trunc(F.to_date(F.timestamp_millis("timestamp")), "month")
+    month = F.trunc(F.expr("date_from_unix_date(cast(floor(timestamp / 86400000) AS int))"), "month")
     per = reviews.groupBy(month.alias("month"), "parent_asin").agg(F.count(F.lit(1)).alias("rows"))
     totals = per.groupBy("month").agg(F.sum("rows").alias("__month_rows"))
     order = Window.partitionBy("month").orderBy(F.col("rows").desc(), F.col("parent_asin").asc_nulls_last())

@@ -19,8 +19,8 @@ def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seven checks of the returned annotation sheet."""
-    return audit.validate_annotations(tables.annotations(spark, data_dir))
+    """All checks of the returned annotation sheet, whatever columns it has."""
+    return audit.validate_annotations(spark.read.parquet(tables.table_path(data_dir, "annotations")))
 
 
 def validate_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

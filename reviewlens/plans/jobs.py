@@ -79,17 +79,19 @@ class LabelingReport:
 
 
 def run_labeling(spark: SparkSession, clean_path: str, output_path: str, examples_per_label: int = 10) -> LabelingReport:
-    """Label the clean table, publish it, re-read and recount, and summarize.
+    """Label the clean table, publish it once its written rows are recounted, and summarize.
 
     The labeled table is cached for the write and the summaries and released even on failure.
     """
     labeled = add_weak_labels(read_declared(spark, clean_path, CLEAN)).persist()
     try:
         expected = labeled.count()
-        publish(spark, labeled, output_path)
-        written = spark.read.parquet(output_path).count()
-        if written != expected:
-            raise JobCheckError(f"labeled table has {written} rows, expected {expected}")
+
+        def check(staged: DataFrame) -> None:
+            if (written := staged.count()) != expected:
+                raise JobCheckError(f"labeled table has {written} rows, expected {expected}")
+
+        publish(spark, labeled, output_path, check=check)
         status = summaries.status_distribution(labeled).orderBy(F.col("rows").desc()).collect()
         labels = summaries.label_counts(labeled).orderBy(F.col("rows").desc()).collect()
         examples = sampling.label_examples(labeled, examples_per_label).collect()
@@ -184,12 +186,16 @@ def run_training_set(spark: SparkSession, labeled_path: str, annotations: DataFr
         F.col("check").isin("null_weak_label", "non_labeled_status")
     )
     audit.raise_first_failure(before)
-    publish(spark, train, output_path)
-    written = spark.read.parquet(output_path)
-    checks = holdout.validate_training_set(annotations, checkpointed(train), written)
-    hard = checks.filter(F.col("check") != "repeated_heldout_ids")
-    audit.raise_first_failure(hard)
-    holdout.assert_no_leakage(written, held)
+    trained = checkpointed(train)
+    reports = []
+
+    def check(staged: DataFrame) -> None:
+        reports.append(spark.createDataFrame(holdout.validate_training_set(annotations, trained, staged).collect()))
+        audit.raise_first_failure(reports[0].filter(F.col("check") != "repeated_heldout_ids"))
+        holdout.assert_no_leakage(staged, held)
+
+    publish(spark, trained, output_path, check=check)
+    written, checks = spark.read.parquet(output_path), reports[0]
     return TrainingSetReport(
         written.count(),
         holdout.training_funnel(labeled, held),

@@ -77,7 +77,7 @@ def review_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reviewers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reviewers per product over the raw reviews."""
-    return summaries.approx_reviewers_per_product(tables.reviews(spark, data_dir))
+    return summaries.reviewers_per_product(tables.reviews(spark, data_dir))
 
 
 def outcome_column() -> F.Column:

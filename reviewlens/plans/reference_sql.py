@@ -427,8 +427,8 @@ WITH s AS (
 ), c AS (
   SELECT CAST(CASE WHEN count(*) <> 500 THEN 1 ELSE 0 END AS BIGINT) AS row_count,
     count(*) FILTER (WHERE ra > 1) AS rep_a, count(*) FILTER (WHERE rr > 1) AS rep_r,
-    count(*) FILTER (WHERE human_label IS NULL OR trim(human_label) = '') AS blank,
-    count(*) FILTER (WHERE NOT (human_label IS NULL OR trim(human_label) = '') AND human_label NOT IN {_VALID_LABELS}) AS invalid
+    count(*) FILTER (WHERE human_label IS NULL OR regexp_full_match(human_label, '\\s*')) AS blank,
+    count(*) FILTER (WHERE NOT (human_label IS NULL OR regexp_full_match(human_label, '\\s*')) AND human_label NOT IN {_VALID_LABELS}) AS invalid
   FROM s
 )
 SELECT check_order, "check", violations, violations = 0 AS passed FROM (

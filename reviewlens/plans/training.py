@@ -20,9 +20,10 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out ids found in the training set (zero when healthy)."""
+    """Held-out ids found in the training set; any is an error."""
     held = holdout.heldout_ids(tables.annotations(spark, data_dir))
     train = holdout.training_set(tables.labeled_without_history(spark, data_dir), held)
+    holdout.assert_no_leakage(train, held)
     return holdout.leakage_check(train, held)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewlens.sources.footers import footer_columns
+from reviewlens.workspace import new_run_folder
 
 
 class MissingColumnsError(ValueError):
@@ -58,8 +59,9 @@ def read_declared(
     df = spark.read.schema(schema).parquet(*paths)
     if check_files:
         files = df.inputFiles()
-        bad = missing_columns_by_file(spark, files, required).limit(20).collect()
-        if bad:
-            detail = "; ".join(f"{r.path}: {list(r.missing)}" for r in bad)
-            raise MissingColumnsError(f"files lack required columns: {detail}")
+        listed = new_run_folder(spark, "incomplete-files")
+        missing_columns_by_file(spark, files, required).write.parquet(listed)
+        count = spark.read.parquet(listed).count()
+        if count:
+            raise MissingColumnsError(f"{count} files lack required columns; they are listed in {listed}")
     return df

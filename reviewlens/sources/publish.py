@@ -13,13 +13,17 @@ format with transactional commits there.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BACKUP = "._backup-"
-_STAGING = "._staging-"
+
+def _beside(output_path: str, kind: str) -> str:
+    """Begin of the names of an output's staging or backup folders, which readers don't see."""
+    folder, name = output_path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/.{name}.{kind}-"
 
 
 class _Fs:
@@ -57,7 +61,7 @@ class _Fs:
 def recover(spark: SparkSession, output_path: str) -> str | None:
     """Restore a backup orphaned by an interrupted swap; returns the restored backup, if any."""
     fs = _Fs(spark, output_path)
-    backups = fs.siblings(output_path.rstrip("/") + _BACKUP)
+    backups = fs.siblings(_beside(output_path, "backup"))  # their names begin with the time
     if backups and not fs.exists(output_path):
         newest = backups[-1]
         if not fs.rename(newest, output_path):
@@ -71,17 +75,23 @@ def publish(
     df: DataFrame,
     output_path: str,
     writer: Callable[[DataFrame, str], None] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> str:
-    """Write ``df`` to ``output_path`` atomically with respect to readers; returns the path."""
+    """Write ``df`` to ``output_path`` atomically with respect to readers; returns the path.
+
+    ``check`` gets the written Parquet rows before anyone sees them; if it raises, the old output stays.
+    """
     output_path = output_path.rstrip("/")
     recover(spark, output_path)
     fs = _Fs(spark, output_path)
-    run = uuid.uuid4().hex[:12]
-    staging = f"{output_path}{_STAGING}{run}"
-    backup = f"{output_path}{_BACKUP}{run}"
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    staging = _beside(output_path, "staging") + run
+    backup = _beside(output_path, "backup") + run
     write = writer or (lambda d, p: d.write.mode("errorifexists").parquet(p))
     try:
         write(df, staging)
+        if check:
+            check(spark.read.parquet(staging))
     except BaseException:
         if fs.exists(staging):
             fs.delete(staging)

@@ -116,10 +116,10 @@ def _count_deltas(emitted: DataFrame, keys: list[str]) -> DataFrame:
 
 def _previous_counts(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """Counts as of the last committed batch before ``batch_id`` (empty at the start)."""
-    try:
-        all_versions = spark.read.parquet(folder)
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
+    all_versions = spark.read.parquet(folder)
     prior = all_versions.filter(F.col("batch") < batch_id)
     last = prior.agg(F.max("batch")).first()[0]
     if last is None:

@@ -22,14 +22,14 @@ def review_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     ``landing`` is a folder that files land in, at any depth (for example one sub-folder per
     day); a single file is streamed as its folder filtered to that file name.
     """
-    reader = spark.readStream.schema(RAW_REVIEWS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(RAW_REVIEWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     landing = landing.rstrip("/")
     if not _is_directory(spark, landing):
         folder, name = landing.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(landing)
+    return reader.option("recursiveFileLookup", "true").parquet(landing)
 
 
 @dataclass(frozen=True)

@@ -26,11 +26,24 @@ def test_publish_failure_keeps_previous_output(spark, scratch):
 
 
 def test_orphaned_backup_is_recovered(spark, scratch):
+    out = os.path.join(scratch, "table")
+    spark.range(4).write.parquet(os.path.join(scratch, ".table.backup-00000000000000000002-aa"))
+    spark.range(9).write.parquet(os.path.join(scratch, ".table.backup-00000000000000000001-bb"))
+    assert pub.recover(spark, out).endswith("-aa")
+    assert spark.read.parquet(out).count() == 4
+
+
+def test_rows_that_fail_their_check_are_never_published(spark, scratch):
     out = os.path.join(scratch, "table")
     pub.publish(spark, spark.range(4), out)
-    os.rename(out, out + "._backup-crashed")
-    assert pub.recover(spark, out) is not None
+
+    def check(staged):
+        raise ValueError(f"{staged.count()} rows are wrong")
+
+    with pytest.raises(ValueError, match="9 rows"):
+        pub.publish(spark, spark.range(9), out, check=check)
     assert spark.read.parquet(out).count() == 4
+    assert os.listdir(scratch) == ["table"]
 
 
 def test_csv_round_trip_keeps_tricky_text(spark, scratch):
