@@ -128,7 +128,7 @@ def near_runs(documents: DataFrame, items: DataFrame, length: int = 10, slack: i
 
     This finds edited passages that ``find_runs`` misses. Returns doc_key, item_id and start.
     """
-    runs = stored(item_runs(items, length), "runs")
+    documents, runs = documents.select("doc_id", "text"), stored(item_runs(items, length), "runs")
     order = Window.partitionBy("doc_key", "run").orderBy("start", "offset")
     before = F.lag(F.struct("start", "offset")).over(order)
     near = _shifted(runs, documents).withColumn("before", before).where(
