@@ -233,10 +233,14 @@ def window_places(first: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(good)
 
 
+def owned(groups: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Names each (group, name) pair."""
+    return mix(names ^ (groups.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)))
+
+
 def first_seen(groups: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Places, in order, of the first of equal (group, name) pairs; groups ascend."""
-    key = mix(names ^ (groups.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)))
-    return np.sort(np.unique(key, return_index=True)[1])
+    return np.sort(np.unique(owned(groups, names), return_index=True)[1])
 
 
 def covered(starts: np.ndarray, length, total: int) -> np.ndarray:

@@ -109,21 +109,31 @@ def _may_link(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents whose whole sets are similar enough."""
+    """The pairs (a, b) of documents whose whole sets are similar enough.
+
+    The texts travel to their pairs and the sets are made there, since compressed text is much smaller than names of n-grams.
+    """
     wanted = KeyFilter(pairs.select("a").union(pairs.select("b")), "a")
 
-    def compute(part, texts):
+    def choose(part, texts):
         keys = bytetext.text_keys(part, texts)
         found = np.flatnonzero(wanted.passes(keys))
-        chosen = bytetext.as_texts(part.column("text").take(pa.array(found)))
-        grams, first = gram_sets(chosen, length)
-        return {"doc_key": signed(keys[found]), "grams": _list_column(grams, first)}
-
-    sets = map_texts(documents, "doc_key long, grams array<long>", compute)
-    a, b = (sets.select(F.col("doc_key").alias(x), F.col("grams").alias(f"{x}_grams")) for x in "ab")
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    similar = (100 + percent) * common >= percent * (F.size("a_grams") + F.size("b_grams"))
-    return pairs.join(a, "a").join(b, "b").where(similar).select("a", "b")
+        return {"doc_key": signed(keys[found]), "text": part.column("text").take(pa.array(found))}
+
+    def compare(part, texts):
+        grams, first = gram_sets(texts, length)
+        others, other_first = gram_sets(bytetext.as_texts(part.column("other")), length)
+        size, other_size = np.diff(first), np.diff(other_first)
+        owner = np.repeat(np.arange(len(texts)), size)
+        here, there = bytetext.owned(owner, grams), bytetext.owned(np.repeat(np.arange(len(texts)), other_size), others)
+        places = np.intersect1d(here, there, assume_unique=True, return_indices=True)[1]
+        common = np.bincount(owner[places], minlength=len(texts))
+        similar = pa.array((100 + percent) * common >= percent * (size + other_size))
+        return {name: part.column(name).filter(similar) for name in ("a", "b")}
+
+    chosen = map_texts(documents, "doc_key long, text string", choose)
+    a, b = (chosen.select(F.col("doc_key").alias(x), F.col("text").alias(text)) for x, text in (("a", "text"), ("b", "other")))
+    return map_texts(pairs.join(a, "a").join(b, "b"), "a long, b long", compare)
 
 
 def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
