@@ -30,6 +30,8 @@ from reviewlens.llm.key_filter import KeyFilter
 from reviewlens.llm.storage import Scratch, stored
 
 RARITY_BUCKETS = 1 << 17
+#: 64-bit words of a sketch; each bit tells whether a set has an odd number of n-grams of one kind.
+SKETCH_WORDS = 16
 
 
 def gram_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +75,10 @@ def _list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _prefixes(documents: DataFrame, length: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document the size, name and parities of its set, and its prefix of rare n-grams."""
+    """Per document the size, name and parities of its set, and its prefix of rare n-grams.
+
+    The sketch has the parities of 1,024 kinds of n-grams; ``parity`` folds them to 64, to travel with each prefix n-gram.
+    """
 
     def compute(part, texts):
         grams, first = gram_sets(texts, length)
@@ -82,9 +87,11 @@ def _prefixes(documents: DataFrame, length: int, percent: int, counts: np.ndarra
         grams = grams[np.lexsort((grams, counts[grams & np.uint64(RARITY_BUCKETS - 1)], owner))]
         kept = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
         in_prefix = np.arange(len(grams)) - np.repeat(first[:-1], size) < np.repeat(kept, size)
-        total, parity = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
+        total, sketch = np.zeros(len(texts), np.uint64), np.zeros(len(texts) * SKETCH_WORDS, np.uint64)
         np.add.at(total, owner, bytetext.mix(grams + np.uint64(1)))
-        np.bitwise_xor.at(parity, owner, np.uint64(1) << (grams >> np.uint64(58)))
+        word = owner * SKETCH_WORDS + (grams >> np.uint64(54)).astype(np.int64) % SKETCH_WORDS
+        np.bitwise_xor.at(sketch, word, np.uint64(1) << (grams >> np.uint64(58)))
+        parity = np.bitwise_xor.reduce(sketch.reshape(-1, SKETCH_WORDS), axis=1)
         return {
             "doc_id": part.column("doc_id"),
             "doc_key": signed(bytetext.text_keys(part, texts)),
@@ -92,23 +99,39 @@ def _prefixes(documents: DataFrame, length: int, percent: int, counts: np.ndarra
             "set_key": signed(bytetext.mix(total ^ size.astype(np.uint64))),
             "parity": signed(parity),
             "prefix": _list_column(grams[in_prefix], np.append(0, np.cumsum(kept))),
+            "sketch": _list_column(sketch, np.arange(len(texts) + 1) * SKETCH_WORDS),
         }
 
-    schema = "doc_id long, doc_key long, size long, set_key long, parity long, prefix array<long>"
+    schema = "doc_id long, doc_key long, size long, set_key long, parity long, prefix array<long>, sketch array<long>"
     return map_texts(documents, schema, compute)
 
 
+def _needed(both: Column, percent: int) -> Column:
+    """How many n-grams two sets must share, given the sum of their sizes."""
+    return F.ceil(percent * both / (100 + percent) - 1e-9)
+
+
 def _may_link(percent: int) -> Column:
     """The length, positional and suffix filters for a pair a, b that shares an n-gram."""
     both = F.col("a.size") + F.col("b.size")
-    needed = F.ceil(percent * both / (100 + percent) - 1e-9)
+    needed = _needed(both, percent)
     length = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
     positional = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed
     suffix = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * needed
     return length & positional & suffix
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+def _close(pairs: DataFrame, standing: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter once more, on whole sketches: pairs (a, b) whose sets can't differ in too many n-grams."""
+    for x in "ab":
+        own = standing.select(F.col("doc_key").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch"))
+        pairs = pairs.join(own, x)
+    apart = F.expr("aggregate(zip_with(a_sketch, b_sketch, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
+    both = F.col("a_size") + F.col("b_size")
+    return pairs.where(apart <= both - 2 * _needed(both, percent)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are similar enough.
 
     The texts travel to their pairs and the sets are made there, since compressed text is much smaller than names of n-grams.
@@ -131,7 +154,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, length: int, percent: int)
         similar = pa.array((100 + percent) * common >= percent * (size + other_size))
         return {name: part.column(name).filter(similar) for name in ("a", "b")}
 
-    chosen = map_texts(documents, "doc_key long, text string", choose)
+    chosen = scratch.store(map_texts(documents, "doc_key long, text string", choose), "texts")
     a, b = (chosen.select(F.col("doc_key").alias(x), F.col("text").alias(text)) for x, text in (("a", "text"), ("b", "other")))
     return map_texts(pairs.join(a, "a").join(b, "b"), "a long, b long", compare)
 
@@ -156,6 +179,7 @@ def _groups(documents: DataFrame, length: int, percent: int, scratch: Scratch) -
 
     # one document stands for all with the same set; n-grams of one set only give no pair
     standing = listed.join(sets.select("doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    standing = scratch.store(standing.select("doc_key", "size", "parity", "prefix", "sketch"), "standing")
     postings = standing.select("doc_key", "size", "parity", F.posexplode("prefix").alias("place", "gram"))
     shared = postings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     postings = scratch.store(postings.join(shared, "gram", "left_semi"), "postings")
@@ -165,8 +189,8 @@ def _groups(documents: DataFrame, length: int, percent: int, scratch: Scratch) -
     a, b = hubs.alias("a"), postings.alias("b")
     pairs = a.join(b, F.col("a.gram") == F.col("b.gram")).where("a.doc_key <> b.doc_key").where(_may_link(percent))
     ordered = [F.least("a.doc_key", "b.doc_key").alias("a"), F.greatest("a.doc_key", "b.doc_key").alias("b")]
-    compared = scratch.store(pairs.select(*ordered).distinct(), "pairs")
-    links = scratch.store(_verified(compared, documents, length, percent), "links")
+    compared = scratch.store(_close(pairs.select(*ordered).distinct(), standing, percent), "pairs")
+    links = scratch.store(_verified(compared, documents, length, percent, scratch), "links")
 
     roots = connected_components(links, scratch)
     grouped = postings.join(roots, postings.doc_key == roots.node, "left")
@@ -176,7 +200,8 @@ def _groups(documents: DataFrame, length: int, percent: int, scratch: Scratch) -
     a, b = grouped.alias("a"), grouped.alias("b")
     pairs = a.join(b, F.col("a.gram") == F.col("b.gram")).where("a.doc_key < b.doc_key AND a.group <> b.group")
     rest = pairs.where(_may_link(percent)).select(*ordered).distinct().join(compared, ["a", "b"], "left_anti")
-    rest = _verified(scratch.store(rest, "pairs"), documents, length, percent)
+    rest = scratch.store(_close(rest, standing, percent), "pairs")
+    rest = _verified(rest, documents, length, percent, scratch)
 
     roots = connected_components(links.union(rest), scratch)
     placed = sets.join(roots, sets.doc_key == roots.node, "left").withColumn("root", F.coalesce("root", "doc_key"))
