@@ -292,3 +292,64 @@ def phrase_agreement(sheet: DataFrame, rules=None) -> DataFrame:
     ).alias("r")
     out = wide.select(rows).select("r.*")
     return out.withColumn("share", F.try_divide(F.col("confirmed").cast("double"), F.col("annotated")))
+
+
+SHEET_KEY = ["annotation_id", "review_id"]
+
+
+def _same_ids(a: DataFrame, b: DataFrame) -> F.Column:
+    """Both ids are equal; null ids equal each other."""
+    return a.annotation_id.eqNullSafe(b.annotation_id) & a.review_id.eqNullSafe(b.review_id)
+
+
+def _label_sets(sheet: DataFrame, name: str) -> DataFrame:
+    """Distinct labels per pair of ids in ascending order, null first; an empty label is null."""
+    label = F.when(F.col("human_label") != "", F.col("human_label"))
+    labels = F.sort_array(F.collect_set(label))
+    with_null = F.when(F.bool_or(label.isNull()), F.concat(F.array(F.lit(None).cast("string")), labels)).otherwise(labels)
+    return sheet.groupBy(*SHEET_KEY).agg(with_null.alias(name))
+
+
+def changed_labels(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs of ids in both versions of a sheet whose sets of labels differ."""
+    a, b = _label_sets(old, "old_labels"), _label_sets(new, "new_labels")
+    both = a.join(b, _same_ids(a, b)).where(F.col("old_labels") != F.col("new_labels"))
+    return both.select(a.annotation_id, a.review_id, "old_labels", "new_labels")
+
+
+def unmatched_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of either version of a sheet whose pair of ids the other lacks."""
+    gone = old.join(new, _same_ids(old, new), "left_anti").withColumn("version", F.lit("old"))
+    return gone.unionByName(new.join(old, _same_ids(new, old), "left_anti").withColumn("version", F.lit("new")))
+
+
+def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Attaches what was aggregated per pair of ids; null ids equal each other."""
+    counts = counts.withColumnsRenamed({"annotation_id": "__annotation", "review_id": "__review"})
+    same = F.col("annotation_id").eqNullSafe(F.col("__annotation")) & F.col("review_id").eqNullSafe(F.col("__review"))
+    return rows.join(counts, same, "left").drop("__annotation", "__review")
+
+
+def pair_sheets(returned: DataFrame, provenance: DataFrame, strict: bool = False) -> DataFrame:
+    """Each returned row with the weak label of the provenance row that has both its ids.
+
+    ``pairing`` is ``repeated`` if the pair of ids occurs more than once in either sheet, else ``paired``
+    if the provenance sheet has it, ``shifted`` if that has the review id beside other annotation ids only, else
+    ``unknown``. When ``strict``, a repeated pair raises :class:`ValidationError`.
+    """
+    weak = F.min(F.struct("weak_label", "weak_label_status")).alias("weak")
+    known = provenance.groupBy(*SHEET_KEY).agg(F.count(F.lit(1)).alias("known"), weak)
+    again = returned.groupBy(*SHEET_KEY).agg(F.count(F.lit(1)).alias("again"))
+    reviews = provenance.select(F.col("review_id").alias("__review"), F.lit(True).alias("seen")).distinct()
+    joined = _with_counts(_with_counts(returned.select(*SHEET_KEY, "human_label"), known), again)
+    joined = joined.join(reviews, F.col("review_id").eqNullSafe(F.col("__review")), "left")
+    pairing = (
+        F.when((F.col("known") > 1) | (F.col("again") > 1), "repeated")
+        .when(F.col("known") == 1, "paired")
+        .when(F.col("seen"), "shifted")
+        .otherwise("unknown")
+    )
+    out = joined.select(*SHEET_KEY, "human_label", "weak.weak_label", "weak.weak_label_status", pairing.alias("pairing"))
+    if strict and (repeated := out.where("pairing = 'repeated'").count()):
+        raise ValidationError(f"{repeated} rows have a pair of ids that occurs more than once")
+    return out

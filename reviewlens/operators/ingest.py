@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.json_ids import review_id
-from reviewlens.operators.catalog import eligible_products
+from reviewlens.operators.catalog import eligible_products, product_filter_flags
 from reviewlens.schemas import CANONICAL
 
 
@@ -55,3 +55,38 @@ def ingest_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
     The id filter runs before hashing, so only reviews in scope pay for the SHA-256.
     """
     return canonical_reviews(reviews_in_scope(reviews, eligible_products(products)))
+
+
+def _spelling(product_id: F.Column) -> F.Column:
+    """A product id without ASCII white space around it and with A-Z in lower case."""
+    bare = F.btrim(product_id, F.lit(" \t\n\x0b\f\r"))
+    return F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def _lost_products(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Ids of reviewed products that are not eligible, with their number of reviews."""
+    counts = reviews.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("reviews"))
+    lost = counts.join(eligible_products(products), "parent_asin", "left_anti")
+    return lost.withColumn("spelling", _spelling(F.col("parent_asin")))
+
+
+def respelled_ids(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Ids of left-out reviews that are an eligible id but for letter case and white space around it."""
+    eligible = eligible_products(products).withColumnRenamed("parent_asin", "eligible_id")
+    eligible = eligible.withColumn("spelling", _spelling(F.col("eligible_id")))
+    return _lost_products(products, reviews).join(eligible, "spelling").select("parent_asin", "eligible_id", "reviews")
+
+
+def ingest_losses(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews that ingestion leaves out, counted by what their product's listings lack.
+
+    Reviews are counted per product first, so neither a hot product nor repeated listings matter.
+    """
+    tests = ["in_category", "title_match", "id_format"]
+    listings = product_filter_flags(products).groupBy("parent_asin")
+    listings = listings.agg(F.lit(True).alias("listed"), *[F.bool_or(t).alias(t) for t in tests])
+    spellings = eligible_products(products).select(_spelling(F.col("parent_asin")).alias("spelling")).distinct()
+    found = _lost_products(products, reviews).join(listings, "parent_asin", "left")
+    found = found.join(spellings.withColumn("respelled", F.lit(True)), "spelling", "left")
+    flags = [F.coalesce(name, F.lit(False)).alias(name) for name in ("listed", *tests, "respelled")]
+    return found.groupBy(*flags).agg(F.sum("reviews").alias("reviews"), F.count(F.lit(1)).alias("products"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import audit, metrics, sampling, summaries
-from reviewlens.plans import tables
+from reviewlens.operators import audit, metrics, sampling
+from reviewlens.plans import jobs, tables
+from reviewlens.plans.sampling import drawn_sample
 from reviewlens.schemas import ANNOTATIONS
 from reviewlens.sources import sheets
+from reviewlens.sources.parquet import read_declared
 from reviewlens.workspace import new_run_folder
 
 
@@ -25,9 +27,7 @@ def validate_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the provenance sheet drawn from the labeled reviews, reconciled with the sheet."""
-    from reviewlens.plans.sampling import annotation_sample
-
-    sample = tables.stored(annotation_sample(spark, data_dir))
+    sample = tables.stored(drawn_sample(spark, data_dir))
     return audit.validate_provenance(sampling.provenance_sheet(sample), tables.annotations(spark, data_dir))
 
 
@@ -64,26 +64,35 @@ def unresolved_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks, status mix, agreement, precision and unresolved breakdown as one table."""
-    sheet = tables.annotations(spark, data_dir)
-    merged = tables.stored(audit.merge_annotations(sheet, tables.labeled_without_history(spark, data_dir)))
+    """Checks, status mix, agreement, precision and unresolved breakdown as one table.
+
+    The sheet is read as CSV. The run folder keeps the merged sheet, all offending values and the human labels.
+    """
+    paths = jobs.publish_folder(spark, data_dir, "labeled")
+    sheet_csv, provenance_csv = f"{paths.root}/annotations.csv", f"{paths.root}/provenance.csv"
+    sheets.write_sheet(tables.annotations(spark, data_dir), sheet_csv)
+    jobs.run_annotation_sample(spark, paths.stage("labeled"), f"{paths.root}/blind.csv", provenance_csv)
+    merged_csv = f"{paths.root}/merged.csv"
+    report = jobs.run_audit(spark, sheet_csv, provenance_csv, paths.stage("labeled"), merged_csv, strict=False)
+    report.offenders.write.parquet(f"{paths.root}/offenders")
+    report.human_labels.write.parquet(f"{paths.root}/human_labels")
     null_d = F.lit(None).cast("double")
     null_l = F.lit(None).cast("bigint")
-    checks = audit.validate_annotations(sheet).select(
+    checks = report.checks.select(
         F.lit("check").alias("section"), F.col("check").alias("item"), F.col("violations").alias("total"),
         null_l.alias("correct"), null_d.alias("share"),
     )
-    status = summaries.status_distribution(merged).filter(F.col("weak_label_status") != "TOTAL").select(
+    status = report.status.filter(F.col("weak_label_status") != "TOTAL").select(
         F.lit("status").alias("section"), F.col("weak_label_status").alias("item"), F.col("rows").alias("total"),
         null_l.alias("correct"), F.col("share"),
     )
-    agreement = audit.weak_label_agreement(merged).select(
+    agreement = report.agreement.select(
         F.lit("agreement").alias("section"), F.lit("ALL").alias("item"), "total", "correct", "share"
     )
-    precision = audit.weak_label_precision(merged).select(
+    precision = report.precision.select(
         F.lit("precision").alias("section"), F.col("weak_label").alias("item"), "total", "correct", "share"
     )
-    unresolved = audit.unresolved_breakdown(merged).select(
+    unresolved = report.unresolved.select(
         F.lit("unresolved").alias("section"),
         F.concat_ws(":", F.col("weak_label_status"), F.coalesce(F.col("human_label"), F.lit("NULL"))).alias("item"),
         F.col("rows").alias("total"),
@@ -122,3 +131,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule phrase, annotated reviews where it fires and how often people confirm its label."""
     return audit.phrase_agreement(tables.annotations(spark, data_dir))
+
+
+def annotation_sheet_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose label changed between two returned versions of the sheet; rows without a counterpart are written."""
+    old = tables.annotations(spark, data_dir)
+    new = read_declared(spark, tables.table_path(data_dir, "annotations_revised"), ANNOTATIONS)
+    audit.unmatched_rows(old, new).write.parquet(new_run_folder(spark, "unmatched"))
+    return audit.changed_labels(old, new)

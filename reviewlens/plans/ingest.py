@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import catalog, ingest
-from reviewlens.plans import tables
+from reviewlens.plans import jobs, tables
 from reviewlens.sources import publish as pub
 from reviewlens.sources.parquet import read_declared
-from reviewlens.schemas import RAW_REVIEWS
+from reviewlens.schemas import CANONICAL, RAW_REVIEWS
 from reviewlens.workspace import new_run_folder
 
 
@@ -29,15 +29,31 @@ def review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical reviews of eligible headphone products; repeated rows stay."""
-    return tables.canonical(spark, data_dir)
+    """Canonical reviews of eligible headphone products, published and read back; repeated rows stay."""
+    return read_declared(spark, jobs.publish_folder(spark, data_dir, "canonical").stage("canonical"), CANONICAL)
+
+
+def ingest_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why raw reviews are left out, counted by reason; misspelled ids are written with the ids they match."""
+    products, reviews = tables.products(spark, data_dir), tables.reviews(spark, data_dir)
+    ingest.respelled_ids(products, reviews).write.parquet(new_run_folder(spark, "respelled"))
+    return ingest.ingest_losses(products, reviews)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, table: str = "reviews") -> DataFrame:
-    """One row per data file of a table: path, rows and bytes, from the scan's file metadata."""
-    df = spark.read.parquet(tables.table_path(data_dir, table))
-    return df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("row_count"), F.max("file_size").alias("file_bytes")
+    """One row per data file of a table, empty ones included: path, rows and bytes.
+
+    The column types and a preview of the table are written to a run folder.
+    """
+    path = tables.table_path(data_dir, table)
+    schema, preview = profile_side_outputs(spark, data_dir, table)
+    folder = new_run_folder(spark, "profile")
+    spark.createDataFrame([(schema,)], "schema string").write.json(f"{folder}/schema")
+    preview.write.parquet(f"{folder}/preview")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+    rows = spark.read.parquet(path).groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("row_count"))
+    return files.join(rows, "file_path", "left").select(
+        "file_path", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.col("file_size").alias("file_bytes")
     )
 
 
@@ -90,10 +106,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, preprocess, label and assemble the training set end to end, resumably."""
-    from reviewlens.plans.jobs import full_refresh as refresh
-
     root = new_run_folder(spark, "refresh")
-    return refresh(
+    return jobs.full_refresh(
         spark,
         tables.table_path(data_dir, "products"),
         tables.table_path(data_dir, "reviews"),

@@ -40,8 +40,9 @@ from reviewlens.schemas import (
 )
 from reviewlens.sources import sheets
 from reviewlens.sources.parquet import read_declared
-from reviewlens.plans.tables import ScratchTables
+from reviewlens.plans.tables import ScratchTables, annotations, table_path
 from reviewlens.sources.publish import _Fs, publish, recover
+from reviewlens.workspace import new_run_folder
 
 
 class JobCheckError(RuntimeError):
@@ -213,6 +214,34 @@ class RefreshPaths:
         return f"{self.root.rstrip('/')}/{name}"
 
 
+def run_stages(
+    spark: SparkSession, product_paths, review_paths, annotations: DataFrame, work_root: str, last: str = "training"
+) -> RefreshPaths:
+    """Publish the stages up to ``last`` under ``work_root``; stages published there before are not run again."""
+    paths = RefreshPaths(work_root)
+    canonical, clean, labeled, training = (paths.stage(name) for name in paths.stages)
+    jobs = {
+        canonical: lambda: run_ingest(spark, product_paths, review_paths, canonical),
+        clean: lambda: run_preprocess(spark, canonical, clean),
+        labeled: lambda: run_labeling(spark, clean, labeled),
+        training: lambda: run_training_set(spark, labeled, annotations, training),
+    }
+    fs = _Fs(spark, work_root)
+    for path, job in jobs.items():
+        recover(spark, path)
+        if not fs.exists(path):
+            job()
+        if path == paths.stage(last):
+            break
+    return paths
+
+
+def publish_folder(spark: SparkSession, data_dir: str, last: str) -> RefreshPaths:
+    """Run the jobs up to the stage ``last`` on the raw tables of a data folder, in a new run folder."""
+    raw = (table_path(data_dir, name) for name in ("products", "reviews"))
+    return run_stages(spark, *raw, annotations(spark, data_dir), new_run_folder(spark, "refresh"), last)
+
+
 def full_refresh(
     spark: SparkSession, product_paths, review_paths, annotations: DataFrame, work_root: str
 ) -> DataFrame:
@@ -221,22 +250,7 @@ def full_refresh(
     A stage whose output is already published under ``work_root`` is not run again, so a
     restart resumes after the last published stage and a rerun after success changes nothing.
     """
-    paths = RefreshPaths(work_root)
-    fs = _Fs(spark, work_root)
-
-    def done(name: str) -> bool:
-        path = paths.stage(name)
-        recover(spark, path)
-        return fs.exists(path)
-
-    if not done("canonical"):
-        run_ingest(spark, product_paths, review_paths, paths.stage("canonical"))
-    if not done("clean"):
-        run_preprocess(spark, paths.stage("canonical"), paths.stage("clean"))
-    if not done("labeled"):
-        run_labeling(spark, paths.stage("clean"), paths.stage("labeled"))
-    if not done("training"):
-        run_training_set(spark, paths.stage("labeled"), annotations, paths.stage("training"))
+    paths = run_stages(spark, product_paths, review_paths, annotations, work_root)
     return read_declared(spark, paths.stage("training"), LABELED_REVIEWS)
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.operators import sampling, summaries, weak
-from reviewlens.plans import tables
+from reviewlens.plans import jobs, tables
+from reviewlens.schemas import LABELED_REVIEWS
+from reviewlens.sources.parquet import read_declared
 
 
 def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +21,8 @@ def weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean review with its weak label and status."""
-    return tables.labeled(spark, data_dir)
+    """Every clean review with its weak label and status, as published."""
+    return read_declared(spark, jobs.publish_folder(spark, data_dir, "labeled").stage("labeled"), LABELED_REVIEWS)
 
 
 def complaint_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +81,6 @@ def approx_reviewers_per_product(spark: SparkSession, data_dir: str) -> DataFram
     return summaries.reviewers_per_product(tables.reviews(spark, data_dir))
 
 
-def outcome_column() -> F.Column:
-    return weak.outcome()
-
-
 def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the most raw reviews and their share of all reviews."""
     return summaries.hot_products(tables.reviews(spark, data_dir))

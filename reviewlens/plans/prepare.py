@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import summaries
-from reviewlens.plans import tables
+from reviewlens.plans import jobs, tables
+from reviewlens.schemas import CLEAN
+from reviewlens.sources.parquet import read_declared
 
 
 def preprocess_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, deduplicated reviews with text, time and point-in-time history features."""
-    return tables.clean(spark, data_dir)
+    """Clean, deduplicated reviews with text, time and point-in-time history features, as published."""
+    return read_declared(spark, jobs.publish_folder(spark, data_dir, "clean").stage("clean"), CLEAN)
 
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

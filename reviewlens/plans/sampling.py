@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import sampling
-from reviewlens.plans import tables
+from reviewlens.plans import jobs, tables
+from reviewlens.schemas import PROVENANCE
+from reviewlens.sources import sheets
 
 
 def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +26,20 @@ def labeled_sample_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored(tables.labeled_without_history(spark, data_dir).select(*sampling.SAMPLE_COLUMNS))
 
 
-def annotation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered annotation sample (its provenance sheet)."""
+def drawn_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered annotation sample, without writing sheets."""
     return sampling.annotation_sample(labeled_sample_columns(spark, data_dir))
 
 
+def annotation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the blind and provenance sheets of the annotation sample; returns the provenance sheet."""
+    paths = jobs.publish_folder(spark, data_dir, "labeled")
+    blind, provenance = f"{paths.root}/blind.csv", f"{paths.root}/provenance.csv"
+    jobs.run_annotation_sample(spark, paths.stage("labeled"), blind, provenance)
+    sheet = sheets.read_sheet(spark, provenance, PROVENANCE)
+    return sheet.withColumn("annotation_id", sheet.annotation_id.cast("int"))
+
+
 def sample_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled rows per weak-label status and label."""
-    return sampling.sample_provenance(annotation_sample(spark, data_dir))
+    return sampling.sample_provenance(drawn_sample(spark, data_dir))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import holdout, model, sampling
-from reviewlens.plans import tables
+from reviewlens.plans import jobs, tables
+from reviewlens.schemas import LABELED_REVIEWS
+from reviewlens.sources.parquet import read_declared
 
 
 def heldout_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +17,8 @@ def heldout_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted weak labels minus every held-out review."""
-    return tables.training(spark, data_dir)
+    """Accepted weak labels minus every held-out review, checked and published."""
+    return read_declared(spark, jobs.publish_folder(spark, data_dir, "training").stage("training"), LABELED_REVIEWS)
 
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
