@@ -136,7 +136,8 @@ def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Texts]]:
 def map_texts(documents: DataFrame, schema: str, compute: Callable[[pa.RecordBatch, Texts], dict]) -> DataFrame:
     """Applies ``compute`` to slices of whole texts; it returns the columns of ``schema``.
 
-    A column ``rest`` of ``documents`` is handed through behind them.
+    A column ``rest`` of ``documents`` is handed through behind them; where ``compute`` leaves rows out,
+    it returns that column too.
     """
     fields = StructType.fromDDL(schema)
     if "rest" in documents.columns:
@@ -145,14 +146,17 @@ def map_texts(documents: DataFrame, schema: str, compute: Callable[[pa.RecordBat
     def run(batches):
         for batch in batches:
             for part, texts in slices(batch):
-                columns = compute(part, texts)
-                if "rest" in part.schema.names:
-                    columns["rest"] = part.column("rest")
-                yield pa.RecordBatch.from_arrays([_arrow(x) for x in columns.values()], list(columns))
+                columns = rest_of(part) | compute(part, texts)
+                yield pa.RecordBatch.from_arrays([_arrow(columns[name]) for name in fields.names], fields.names)
 
     return documents.mapInArrow(run, fields)
 
 
+def rest_of(part: pa.RecordBatch) -> dict:
+    """The column ``rest`` of a batch that has one."""
+    return {"rest": part.column("rest")} if "rest" in part.schema.names else {}
+
+
 def pack_rest(documents: DataFrame) -> DataFrame:
     """Documents as doc_id, text and ``rest``, which holds all other columns whatever their names."""
     others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
