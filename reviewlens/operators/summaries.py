@@ -6,7 +6,7 @@ or a dominant outcome is combined on the map side instead of landing in one task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import rules as R
@@ -75,42 +75,48 @@ def label_distribution(labeled: DataFrame, training: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def phrase_coverage(labeled: DataFrame, rules=R.DEFAULT_RULES) -> DataFrame:
-    """Per rule phrase: reviews it fires on, and how many of them are LABELED or CONFLICT.
+def _phrases(rules) -> list[tuple]:
+    return [(rule, phrase) for rule in rules for phrase in rule.phrases]
+
+
+def _phrase_hits(labeled: DataFrame, rules, every_row: bool = False) -> DataFrame:
+    """A row per review and rule phrase that fires on it; ``phrase_no`` is its place in ``_phrases``.
 
-    One pass: each phrase is a conditional count over the lower-cased text, so the result
-    is a single aggregate row turned into one row per phrase.
+    With ``every_row``, each review also gives a row with the number after the last phrase.
     """
-    lowered = F.lower(F.col("cleaned_review_text"))
+    lowered, rating = F.lower(F.col("cleaned_review_text")), F.col("rating")
+    phrases = _phrases(rules)
+    numbers = [F.when(R.phrase_hit(lowered, p) & R.gate(rule, rating), i).otherwise(-1) for i, (rule, p) in enumerate(phrases)]
+    if every_row:
+        numbers.append(F.lit(len(phrases)))
+    fired = labeled.withColumn("__fired", F.array_remove(F.array(*numbers), -1))
+    return fired.withColumn("phrase_no", F.explode("__fired")).drop("__fired")
+
+
+def _by_phrase(*counts: str) -> Column:
+    """Gathers a few counts per phrase, of which there are as many as in the rules, in one map."""
+    return F.map_from_entries(F.collect_list(F.struct("phrase_no", F.struct(*counts)))).alias("__counts")
+
+
+def _phrase_rows(rules, *counts: str) -> Column:
+    """One row per rule phrase from the map of ``_by_phrase``; phrases that never fire count 0."""
+    rows = []
+    for i, (rule, phrase) in enumerate(_phrases(rules)):
+        found = [F.coalesce(F.col("__counts")[i][c], F.lit(0)).alias(c) for c in counts]
+        rows.append(F.struct(F.lit(rule.label).alias("label"), F.lit(phrase).alias("phrase"), *found))
+    return F.explode(F.array(*rows)).alias("r")
+
+
+def phrase_coverage(labeled: DataFrame, rules=R.DEFAULT_RULES) -> DataFrame:
+    """Per rule phrase: reviews it fires on, and how many of them are LABELED or CONFLICT."""
     status = F.col("weak_label_status")
-    aggs, keys = [], []
-    for i, rule in enumerate(rules):
-        for j, phrase in enumerate(rule.phrases):
-            hit = R.phrase_hit(lowered, phrase) & R.gate(rule, F.col("rating"))
-            hit = F.coalesce(hit, F.lit(False))
-            k = f"p{i}_{j}"
-            keys.append((k, rule.label, phrase))
-            aggs += [
-                F.count_if(hit).alias(f"{k}_m"),
-                F.count_if(hit & (status == F.lit(LABELED))).alias(f"{k}_l"),
-                F.count_if(hit & (status == F.lit(CONFLICT))).alias(f"{k}_c"),
-            ]
-    wide = labeled.agg(*aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(label).alias("label"),
-                    F.lit(phrase).alias("phrase"),
-                    F.col(f"{k}_m").alias("matches"),
-                    F.col(f"{k}_l").alias("labeled"),
-                    F.col(f"{k}_c").alias("conflict"),
-                )
-                for k, label, phrase in keys
-            ]
-        )
-    ).alias("r")
-    return wide.select(stacked).select("r.*")
+    counts = _phrase_hits(labeled, rules).groupBy("phrase_no").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(status == F.lit(LABELED)).alias("labeled"),
+        F.count_if(status == F.lit(CONFLICT)).alias("conflict"),
+    )
+    names = ("matches", "labeled", "conflict")
+    return counts.agg(_by_phrase(*names)).select(_phrase_rows(rules, *names)).select("r.*")
 
 
 def conflict_pairs(votes: DataFrame) -> DataFrame:
@@ -300,25 +306,11 @@ def hot_products_monthly(reviews: DataFrame, top: int = 5) -> DataFrame:
 def phrase_drift(labeled: DataFrame, rules=R.DEFAULT_RULES) -> DataFrame:
     """Per UTC month and rule phrase: clean reviews it fires on and its share of the month.
 
-    One aggregate grouped by month with a conditional count per phrase (partial
-    aggregation, so a busy month is combined on the map side), stacked into rows.
+    One pass counts per month and phrase; the row that every review gives counts the month itself.
     """
-    lowered = F.lower(F.col("cleaned_review_text"))
-    keys, aggs = [], []
-    for i, rule in enumerate(rules):
-        for j, phrase in enumerate(rule.phrases):
-            hit = F.coalesce(R.phrase_hit(lowered, phrase) & R.gate(rule, F.col("rating")), F.lit(False))
-            k = f"p{i}_{j}"
-            keys.append((k, rule.label, phrase))
-            aggs.append(F.count_if(hit).alias(k))
-    wide = labeled.groupBy(month_of().alias("month")).agg(F.count(F.lit(1)).alias("reviews"), *aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(label).alias("label"), F.lit(phrase).alias("phrase"), F.col(k).alias("matches"))
-                for k, label, phrase in keys
-            ]
-        )
-    ).alias("r")
-    out = wide.select("month", "reviews", stacked).select("month", "r.label", "r.phrase", "r.matches", "reviews")
+    hits = _phrase_hits(labeled, rules, every_row=True).groupBy(month_of().alias("month"), "phrase_no")
+    months = hits.agg(F.count(F.lit(1)).alias("matches")).groupBy("month").agg(_by_phrase("matches"))
+    reviews = F.col("__counts")[len(_phrases(rules))]["matches"].alias("reviews")
+    out = months.select("month", reviews, _phrase_rows(rules, "matches"))
+    out = out.select("month", "r.label", "r.phrase", "r.matches", "reviews")
     return out.withColumn("share", F.col("matches") / F.col("reviews"))

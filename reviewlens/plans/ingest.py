@@ -66,7 +66,7 @@ def profile_side_outputs(spark: SparkSession, data_dir: str, table: str = "revie
 def publish_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reviews table into a fresh output folder and return what a reader sees."""
     out = new_run_folder(spark, "publish") + "/reviews"
-    pub.publish(spark, tables.reviews(spark, data_dir).drop("images"), out)
+    pub.publish(spark, tables.reviews(spark, data_dir), out)
     return read_declared(spark, out, RAW_REVIEWS, [f for f in RAW_REVIEWS.fieldNames() if f != "images"]).drop("images")
 
 

@@ -133,8 +133,6 @@ def stream_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Each batch recomputes history only for the products it touched; a review's current
     features are those of the latest batch that touched its product.
     """
-    from pyspark.sql import Window
-
     folders = StreamFolders(new_run_folder(spark, "stream-history"))
     raw = review_stream(spark, _landing(data_dir))
     emitted = RS.winners(RS.versions(raw, tables.eligible(spark, data_dir)))
@@ -146,6 +144,6 @@ def stream_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(writer)
     hist = spark.read.parquet(folders.history)
     current = RS.current_versions(spark, folders.rows).filter(F.col("outcome").isNotNull()).select("review_id")
-    newest = hist.withColumn("__last", F.max("batch").over(Window.partitionBy("product_id")))
-    newest = newest.filter(F.col("batch") == F.col("__last")).drop("__last", "batch")
+    last = hist.groupBy("product_id").agg(F.max("batch").alias("batch"))
+    newest = hist.join(last, ["product_id", "batch"], "left_semi").drop("batch")
     return newest.join(current, "review_id", "left_semi")
