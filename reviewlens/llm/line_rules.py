@@ -7,7 +7,8 @@ article keeps its place when its page has a menu.
 A line fails when
 
 * it is navigation: it has a separator (``|``, ``<``, ``>``) for every three words or more;
-* it is decoration: it has another symbol (``#*$%&``) for every two words or more;
+* it is decoration: it has another symbol (``#*$%&``) for every two words or more, three at least.
+  A heading mark doesn't count, nor do one or two symbols on a word, as in prices, percentages and emphasis; hashtags do;
 * its punctuation is loud: it has an exclamation mark for every two words or more, five at least;
 * it repeats an earlier line of the document;
 * it is boilerplate: it holds one of ``BOILERPLATE`` in any letter case and at most 30 words.
@@ -50,7 +51,8 @@ def _among(characters: str) -> np.ndarray:
     return table
 
 
-_SYMBOLS, _SEPARATORS, _DECORATION, _LOUD = map(_among, ("#*$%&|<>", "|<>", "#*$%&", "!"))
+_SYMBOLS, _SEPARATORS, _DECORATION, _HASH, _LOUD = map(_among, ("#*$%&|<>", "|<>", "#*$%&", "#", "!"))
+_LETTERS = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 
 
 def _per(counted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -75,6 +77,21 @@ def _repeated_words(words: bytetext.Words) -> np.ndarray:
     return _per(inside, words.first[:-1], words.first[1:])
 
 
+def _decoration(data: np.ndarray, words: bytetext.Words, first: np.ndarray, line_words: np.ndarray) -> np.ndarray:
+    """Per line, the symbols that stand apart from letters and digits or three in a row, and those of hashtags."""
+    symbols = _DECORATION[data]
+    rows = np.flatnonzero(symbols[:-2] & symbols[1:-1] & symbols[2:])
+    rows = rows[np.searchsorted(words.start, rows, "right") == np.searchsorted(words.start, rows + 2, "right")]
+    hashes = _per(_HASH[data], words.start, words.end)
+    apart = _per(_LETTERS[data], words.start, words.end) == 0
+    on_words = bytetext.covered(rows, 3, len(data)) | _HASH[data]
+    count = np.where(apart, _per(symbols, words.start, words.end), _per(on_words, words.start, words.end))
+    begins = first[line_words > 1]
+    heading = (hashes[begins] == words.end[begins] - words.start[begins]) & (hashes[begins] <= 6)
+    count[begins[heading]] = 0
+    return _per(count, first, first + line_words)
+
+
 def measure(texts: Texts) -> tuple[dict, list[bytes | None]]:
     """Base figures per text, the words its failed lines hold, and the text without those lines."""
     data, offsets = texts.data, texts.offsets
@@ -85,8 +102,8 @@ def measure(texts: Texts) -> tuple[dict, list[bytes | None]]:
     repeated = _repeats(lines.text_of_word(), lines.name) & (line_words > 0)
 
     failed = repeated.copy()
-    for characters, share, least in ((_SEPARATORS, 3, 1), (_DECORATION, 2, 1), (_LOUD, 2, 5)):
-        count = _per(characters[data], lines.start, lines.end)
+    separators, loud = (_per(characters[data], lines.start, lines.end) for characters in (_SEPARATORS, _LOUD))
+    for count, share, least in ((separators, 3, 1), (_decoration(data, words, first, line_words), 2, 3), (loud, 2, 5)):
         failed |= (count * share >= line_words) & (count >= least)
     raw = data.tobytes()
     for found in _BOILERPLATE.finditer(raw):

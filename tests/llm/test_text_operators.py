@@ -124,6 +124,14 @@ def test_failed_lines_go_and_good_documents_stay(spark):
     assert [(r.doc_id, r.text) for r in kept.collect()] == [(1, prose)]
 
 
+def test_markdown_pages_keep_their_lines(spark):
+    items = [f"* Item{i}\n$5{i}\n**Sort{i}** 4{i} %" for i in range(20)]
+    page = "\n".join(["# Prices", "###### In short", *items, "## All **new** & *fresh*"])
+    rows = [(1, f"{page}\n*** $$$ ***\n#buy #now #or #never\nwow*** great$$$")]
+    kept = line_rules.keep_clean(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.text for r in kept.collect()] == [page]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_are_those_of_the_library(spark, documents, scratch, name):
     from tokenizers import Tokenizer
