@@ -27,10 +27,9 @@ from reviewlens.llm.quality import logistic_curve
 
 #: Most documents of each class that the lexicon is learned from.
 SAMPLE_PER_CLASS = 3000
-#: Lengths of stems, toxic documents that have a stem at least, and how much more common it is there.
+#: Lengths of stems, toxic documents that have a stem at least (however many are sampled), and how much more common it is there.
 STEM_LENGTHS = range(4, 13)
 LEAST_DOCUMENTS = 4
-LEAST_SHARE = 0.015
 LEAST_SHARE_LATER = 0.06
 LEAST_RATIO = 40
 MOST_CANDIDATES = 20_000
@@ -109,8 +108,8 @@ class Lexicon:
 
 
 def _stems(text: str) -> set[str]:
-    """Begins of the text's words, and the words themselves, marked by a space."""
-    words = {word for word in fold(text).split() if len(word) >= STEM_LENGTHS[0]}
+    """Begins of the text's words, and the words themselves, marked by a space. Short words count only whole."""
+    words = set(fold(text).split())
     return {word[:n] for word in words for n in STEM_LENGTHS if n <= len(word)} | {f"{word} " for word in words}
 
 
@@ -131,10 +130,9 @@ def _candidates(sample: DataFrame) -> dict[str, float]:
     if not sizes.get(1) or not sizes.get(0):
         return {}
     n = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * sizes[1])
     counts = sample.mapInArrow(count, "stem string, label int, n long").groupBy("stem")
     ratio = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[0] + 1))
-    counts = counts.agg(n(1).alias("toxic"), n(0).alias("clean")).where(F.col("toxic") >= least)
+    counts = counts.agg(n(1).alias("toxic"), n(0).alias("clean")).where(F.col("toxic") >= LEAST_DOCUMENTS)
     counts = counts.withColumn("ratio", ratio).where(F.col("ratio") >= math.log(LEAST_RATIO))
     rows = counts.orderBy(F.desc("toxic"), "stem").limit(MOST_CANDIDATES).collect()
     return {row.stem: row.ratio for row in rows}

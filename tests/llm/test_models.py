@@ -71,6 +71,14 @@ def test_lexicon_sees_through_disguise(spark, odd):
     assert toxicity.score_toxicity(odd, toxicity.Lexicon({})).count() == 5
 
 
+def test_lexicon_learns_rare_and_short_insults(spark):
+    insults = ["nincompoop"] * 12 + ["git"] * 300 + ["dunderhead"] * 700
+    rows = [(f"a quiet walk along the river {word}", 1) for word in insults] + [("a quiet walk along the river", 0)] * 3000
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    density = np.array([lexicon.density(text) for text in ("what a nincompoop", "you git", "a digit of github")])
+    assert (lexicon.score(density) >= toxicity.THRESHOLD).tolist() == [True, True, False]
+
+
 def test_harmless_phrases_cancel_a_word():
     lexicon = toxicity.Lexicon({"trash": 5.0})
     assert lexicon.density("put it in the trash can") == 0 < lexicon.density("you are trash")
