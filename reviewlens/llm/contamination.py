@@ -24,6 +24,9 @@ from reviewlens.llm.storage import stored
 
 #: Words of a run that are looked up in the index.
 LOOKED_UP = 2
+#: Different words of a run that are looked up for edited passages, and the share of them that must be found.
+NEAR_LOOKED_UP = 5
+NEAR_SHARE = 0.6
 
 
 def item_runs(items: DataFrame, length: int) -> DataFrame:
@@ -82,9 +85,21 @@ def _lookups(runs: DataFrame, documents: DataFrame) -> DataFrame:
     return chosen.select("run", "size", F.least("size", F.lit(LOOKED_UP)).alias("lookups"), "r.term", "r.offset")
 
 
-def _shifted(runs: DataFrame, documents: DataFrame) -> DataFrame:
+def _near_lookups(runs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rarest different terms of each run that documents have; ``lookups`` says how many of them must be found."""
+    size = F.size(F.array_distinct("terms")).alias("size")
+    spread = runs.select("run", size, F.posexplode("terms").alias("offset", "term")).groupBy("run", "size", "term").agg(F.min("offset").alias("offset"))
+    counts = _term_counts(documents, KeyFilter(spread, "term"))
+    ranked = F.array_sort(F.collect_list(F.struct("n", "term", "offset")))  # as many as a run has words
+    known = spread.join(counts, "term").groupBy("run", "size").agg(ranked.alias("ranked"))
+    needed = F.ceil(F.least("size", F.lit(NEAR_LOOKED_UP)) * F.lit(NEAR_SHARE)).alias("lookups")
+    chosen = known.select("run", "size", needed, F.explode(F.slice("ranked", 1, NEAR_LOOKED_UP)).alias("r"))
+    return chosen.select("run", "size", "lookups", "r.term", "r.offset")
+
+
+def _shifted(runs: DataFrame, documents: DataFrame, choose=_lookups) -> DataFrame:
     """For each posting of a looked-up term, where the run would begin."""
-    lookups = stored(_lookups(runs.select("run", "terms").dropDuplicates(["run"]), documents), "lookups")
+    lookups = stored(choose(runs.select("run", "terms").dropDuplicates(["run"]), documents), "lookups")
     found = _postings(documents, KeyFilter(lookups, "term")).join(lookups, "term")
     return found.select("doc_key", "run", "size", "lookups", "offset", (F.col("place") - F.col("offset")).alias("start"))
 
@@ -124,16 +139,14 @@ def find_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def near_runs(documents: DataFrame, items: DataFrame, length: int = 10, slack: int = 3) -> DataFrame:
-    """Items whose rarest words stand in a document at most ``slack`` words out of place.
+    """Items of which most rare words of a run stand in a document, at most ``slack`` words out of place.
 
-    This finds edited passages that ``find_runs`` misses. Returns doc_key, item_id and start.
+    This finds edited passages that ``find_runs`` misses, also where rare words were replaced, and all that it finds.
+    Returns doc_key, item_id and start.
     """
     documents, runs = documents.select("doc_id", "text"), stored(item_runs(items, length), "runs")
-    order = Window.partitionBy("doc_key", "run").orderBy("start", "offset")
-    before = F.lag(F.struct("start", "offset")).over(order)
-    near = _shifted(runs, documents).withColumn("before", before).where(
-        (F.col("before.offset") != F.col("offset")) & (F.col("start") - F.col("before.start") <= slack)
-    )
+    close = Window.partitionBy("doc_key", "run").orderBy("start").rangeBetween(0, slack)
+    near = _shifted(runs, documents, _near_lookups).withColumn("found", F.size(F.collect_set("offset").over(close))).where("found >= lookups")
     return near.join(runs.select("run", "item_id"), "run").groupBy("doc_key", "item_id").agg(F.min("start").alias("start"))
 
 

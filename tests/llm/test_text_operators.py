@@ -102,6 +102,17 @@ def test_contamination_is_that_of_all_runs(spark, documents):
     assert contamination.without_contaminated(documents, items).columns == documents.columns
 
 
+def test_near_runs_find_passages_with_replaced_rare_words(spark):
+    passage = [f"rare{i}" if i % 10 == 4 else f"word{i}" for i in range(40)]
+    edited = ["other" if w.startswith("rare") else w for w in passage]
+    documents = [(1, " ".join(["so", *edited, "it", "ends"])), (2, " ".join(passage)), (3, " ".join(sorted(passage, key=lambda w: w[::-1])))]
+    documents = spark.createDataFrame(documents, "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
+    for some, found in ((documents.where("doc_id <> 2"), {1}), (documents, {1, 2})):
+        keys = {r.doc_key: r.doc_id for r in contamination.contamination(some, items).collect()}
+        assert {keys[r.doc_key] for r in contamination.near_runs(some, items).collect()} == found
+
+
 def test_line_rules_measure_as_stated(documents):
     expected = []
     for i, text in given(documents):
