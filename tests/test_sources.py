@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.schemas import ANNOTATIONS
 from reviewlens.sources import publish as pub
@@ -65,6 +66,22 @@ def test_csv_round_trip_keeps_tricky_text(spark, scratch):
         assert r.notes == (w[5] or None)
 
 
+def test_large_sheet_is_written_in_ordered_parts(spark, scratch):
+    path = os.path.join(scratch, "sheet.csv")
+    rows = spark.range(1000, numPartitions=4).select(F.col("id").alias("annotation_id"), F.lit("a\nb").alias("notes"))
+    # A thousand rows stand for a large sheet, so small parts must not be merged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sheets.write_sheet(rows, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = sheets.read_sheet(spark, path, ANNOTATIONS, required=["annotation_id", "notes"])
+    parts = back.groupBy(F.input_file_name().alias("file")).agg(F.min("annotation_id").alias("low"), F.max("annotation_id").alias("high"))
+    bounds = [n for r in parts.orderBy("file").collect() for n in (r.low, r.high)]
+    assert len(bounds) > 2 and bounds == sorted(bounds)
+    assert sorted((r.annotation_id, r.notes) for r in back.collect()) == [(i, "a\nb") for i in range(1000)]
+
+
 def test_sheet_columns_bound_by_name(spark, scratch):
     path = os.path.join(scratch, "sheet.csv")
     spark.createDataFrame([("x", 7, "SHIPPING")], "review_id string, annotation_id bigint, human_label string").coalesce(1).write.option("header", True).csv(path)
