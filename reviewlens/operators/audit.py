@@ -67,6 +67,11 @@ def _with_missing(df: DataFrame, required: list[str]) -> tuple[DataFrame, int]:
     return df, len(missing)
 
 
+def completed(sheet: DataFrame, columns: list[str] = ANNOTATION_REQUIRED) -> DataFrame:
+    """The sheet with its absent columns filled in as nulls."""
+    return _with_missing(sheet, columns)[0]
+
+
 def validate_annotations(
     sheet: DataFrame, expected_rows: int = DEFAULT_SHEET_ROWS, allowed=tuple(LABELS)
 ) -> DataFrame:
@@ -87,30 +92,24 @@ def validate_annotations(
 
 def annotation_offenders(sheet: DataFrame, allowed=tuple(LABELS)) -> DataFrame:
     """The offending values behind failed checks: (check, value, rows)."""
+    absent = [c for c in ANNOTATION_REQUIRED if c not in sheet.columns]
+    sheet, _ = _with_missing(sheet, ANNOTATION_REQUIRED)
     label = F.col("human_label")
     blank = _is_blank(label)
-    parts = []
+    parts = [sheet.sparkSession.createDataFrame([("missing_columns", c, 1) for c in absent], "check string, value string, rows bigint")]
     for key, name in (("annotation_id", "repeated_annotation_id"), ("review_id", "repeated_review_id")):
-        if key in sheet.columns:
-            parts.append(
-                sheet.groupBy(F.col(key).cast("string").alias("value"))
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .filter(F.col("rows") > 1)
-                .select(F.lit(name).alias("check"), "value", "rows")
-            )
-    if "human_label" in sheet.columns:
         parts.append(
-            sheet.filter(~blank & ~label.isin(list(allowed)))
-            .groupBy(label.alias("value"))
+            sheet.groupBy(F.col(key).cast("string").alias("value"))
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit("invalid_label").alias("check"), "value", "rows")
-        )
-        parts.append(
-            sheet.filter(blank)
-            .groupBy(F.col("annotation_id").cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit("blank_label").alias("check"), "value", "rows")
+            .filter(F.col("rows") > 1)
+            .select(F.lit(name).alias("check"), "value", "rows")
         )
+    for name, bad, value in (
+        ("invalid_label", ~blank & ~label.isin(list(allowed)), label),
+        ("blank_label", blank, F.col("annotation_id").cast("string")),
+    ):
+        counted = sheet.filter(bad).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counted.select(F.lit(name).alias("check"), "value", "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -353,3 +352,11 @@ def pair_sheets(returned: DataFrame, provenance: DataFrame, strict: bool = False
     if strict and (repeated := out.where("pairing = 'repeated'").count()):
         raise ValidationError(f"{repeated} rows have a pair of ids that occurs more than once")
     return out
+
+
+def raise_unpaired(unpaired: DataFrame) -> None:
+    """Raise :class:`ValidationError` if there are rows; they are written to a table that the error names."""
+    path = new_run_folder(unpaired.sparkSession, "unpaired")
+    unpaired.write.parquet(path)
+    if count := unpaired.sparkSession.read.parquet(path).count():
+        raise ValidationError(f"{count} rows don't match the provenance sheet on both ids; they are listed in {path}")

@@ -66,15 +66,17 @@ def unresolved_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks, status mix, agreement, precision and unresolved breakdown as one table.
 
-    The sheet is read as CSV. The run folder keeps the merged sheet, all offending values and the human labels.
+    The sheet is read as CSV. The run folder keeps the merged sheet, all offending values, the
+    rows that pair with no row of the sample drawn today, and the human labels.
     """
     paths = jobs.publish_folder(spark, data_dir, "labeled")
     sheet_csv, provenance_csv = f"{paths.root}/annotations.csv", f"{paths.root}/provenance.csv"
-    sheets.write_sheet(tables.annotations(spark, data_dir), sheet_csv)
+    sheets.write_sheet(spark.read.parquet(tables.table_path(data_dir, "annotations")), sheet_csv)
     jobs.run_annotation_sample(spark, paths.stage("labeled"), f"{paths.root}/blind.csv", provenance_csv)
     merged_csv = f"{paths.root}/merged.csv"
     report = jobs.run_audit(spark, sheet_csv, provenance_csv, paths.stage("labeled"), merged_csv, strict=False)
     report.offenders.write.parquet(f"{paths.root}/offenders")
+    report.unpaired.write.parquet(f"{paths.root}/unpaired")
     report.human_labels.write.parquet(f"{paths.root}/human_labels")
     null_d = F.lit(None).cast("double")
     null_l = F.lit(None).cast("bigint")

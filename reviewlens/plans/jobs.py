@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import audit, holdout, sampling, summaries
@@ -82,27 +82,21 @@ class LabelingReport:
 def run_labeling(spark: SparkSession, clean_path: str, output_path: str, examples_per_label: int = 10) -> LabelingReport:
     """Label the clean table, publish it once its written rows are recounted, and summarize.
 
-    The labeled table is cached for the write and the summaries and released even on failure.
+    Rows are counted as they are written, and the summaries read the published table, so nothing is cached.
     """
-    labeled = add_weak_labels(read_declared(spark, clean_path, CLEAN)).persist()
-    try:
-        expected = labeled.count()
-
-        def check(staged: DataFrame) -> None:
-            if (written := staged.count()) != expected:
-                raise JobCheckError(f"labeled table has {written} rows, expected {expected}")
-
-        publish(spark, labeled, output_path, check=check)
-        status = summaries.status_distribution(labeled).orderBy(F.col("rows").desc()).collect()
-        labels = summaries.label_counts(labeled).orderBy(F.col("rows").desc()).collect()
-        examples = sampling.label_examples(labeled, examples_per_label).collect()
-    finally:
-        labeled.unpersist()
+    labeled, counted = add_weak_labels(read_declared(spark, clean_path, CLEAN)), Observation()
+
+    def check(staged: DataFrame) -> None:
+        if (written := staged.count()) != counted.get["rows"]:
+            raise JobCheckError(f"labeled table has {written} rows, expected {counted.get['rows']}")
+
+    publish(spark, labeled.observe(counted, F.count(F.lit(1)).alias("rows")), output_path, check=check)
+    published = read_declared(spark, output_path, LABELED_REVIEWS)
     return LabelingReport(
-        expected,
-        spark.createDataFrame(status, "weak_label_status string, rows bigint, share double"),
-        spark.createDataFrame(labels, "label string, rows bigint"),
-        spark.createDataFrame(examples, "weak_label string, review_id string, cleaned_review_text string, rating double"),
+        counted.get["rows"],
+        summaries.status_distribution(published).orderBy(F.col("rows").desc()),
+        summaries.label_counts(published).orderBy(F.col("rows").desc()),
+        sampling.label_examples(published, examples_per_label),
     )
 
 
@@ -129,6 +123,7 @@ class AuditReport:
     checks: DataFrame
     provenance_checks: DataFrame
     offenders: DataFrame
+    unpaired: DataFrame
     human_labels: DataFrame
     status: DataFrame
     agreement: DataFrame
@@ -145,7 +140,11 @@ def run_audit(
     expected_rows: int = audit.DEFAULT_SHEET_ROWS,
     strict: bool = True,
 ) -> AuditReport:
-    """Check the returned sheet (stopping at the first failure when strict), merge, score, write."""
+    """Check the returned sheet (stopping at the first failure when strict), merge, score, write.
+
+    Rows must pair with the provenance sheet on both ids, one to one: people who sort or paste in a sheet can
+    shift labels to other reviews, which no check of a single column shows.
+    """
     sheet = checkpointed(sheets.read_sheet(spark, sheet_csv, ANNOTATIONS, required=[]))
     checks = audit.validate_annotations(sheet, expected_rows)
     offenders = audit.annotation_offenders(sheet)
@@ -153,8 +152,11 @@ def run_audit(
         audit.raise_first_failure(checks, offenders)
     provenance = sheets.read_sheet(spark, provenance_csv, PROVENANCE, required=[])
     provenance_checks = audit.validate_provenance(provenance, sheet, expected_rows)
+    unpaired = audit.pair_sheets(audit.completed(sheet), audit.completed(provenance, audit.PROVENANCE_REQUIRED), strict).where("pairing <> 'paired'")
     if strict:
         audit.raise_first_failure(provenance_checks)
+        audit.raise_unpaired(unpaired)
+    sheet = audit.completed(sheet)
     labeled = read_declared(spark, labeled_path, LABELED_REVIEWS)
     merged = checkpointed(audit.merge_annotations(sheet, labeled))
     publish(spark, merged, merged_csv, writer=sheets.write_sheet)
@@ -162,6 +164,7 @@ def run_audit(
         checks,
         provenance_checks,
         offenders,
+        unpaired,
         audit.human_label_distribution(sheet),
         summaries.status_distribution(merged),
         audit.weak_label_agreement(merged),

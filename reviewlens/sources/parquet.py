@@ -2,20 +2,23 @@
 
 Raw files are read with the schema we declare, never an inferred one, so a drifted file
 cannot silently change a column type.  A column that the job needs but a file lacks is an
-error rather than a column of nulls: the footers of all files are checked by a Spark job
-(one task per group of files), so the check scales with the number of shards.
+error rather than a column of nulls.  Footers are read through the session's own file
+systems, so the check works wherever Spark reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewlens.sources.footers import footer_columns
 from reviewlens.workspace import new_run_folder
 
+#: Footers read at the same time; each is a short wait for storage.
+FOOTER_READERS = 32
+
 
 class MissingColumnsError(ValueError):
     """A required column is absent from a table or from one of its files."""
@@ -25,17 +28,20 @@ def _as_list(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def missing_columns_by_file(spark: SparkSession, files: Sequence[str], required) -> DataFrame:
+def missing_columns_by_file(spark: SparkSession, files: Sequence[str], required: Sequence[str]) -> DataFrame:
     """(path, missing) rows for files whose footer lacks any of ``required`` columns."""
-    from pyspark.sql import functions as F
-
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    listing = listing.repartition(max(1, min(len(files) // 64 + 1, 512)))
-    footers = listing.mapInPandas(footer_columns, "path string, columns array<string>")
-    missing = footers.select(
-        "path", F.array_except(F.array(*[F.lit(c) for c in required]), F.col("columns")).alias("missing")
-    )
-    return missing.filter(F.size("missing") > 0)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    columns_only = jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def missing(file: str) -> tuple[str, list[str]]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(conf, path, columns_only)
+        schema = footer.getFileMetaData().getSchema()
+        return file, [c for c in required if not schema.containsField(c)]
+
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        incomplete = [row for row in readers.map(missing, files) if row[1]]
+    return spark.createDataFrame(incomplete, "path string, missing array<string>")
 
 
 def read_declared(

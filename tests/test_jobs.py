@@ -8,7 +8,7 @@ from reviewlens.operators.prepare import preprocess_reviews
 from reviewlens.operators.weak import add_weak_labels
 from reviewlens.plans import jobs
 from reviewlens.plans.compare import diff
-from reviewlens.schemas import ANNOTATIONS, CANONICAL, CLEAN_COLUMNS, PROVENANCE
+from reviewlens.schemas import ANNOTATIONS, CANONICAL, CLEAN_COLUMNS, LABELED_REVIEWS, PROVENANCE
 from reviewlens.sources import publish as pub
 from reviewlens.sources import sheets
 
@@ -100,21 +100,47 @@ def test_sample_sheets_agree_and_strict_audit_stops(spark, small, scratch):
     assert all(r.passed for r in report.provenance_checks.collect())
 
 
-def test_labeling_job_releases_cache_on_failure(spark, small, scratch, monkeypatch):
+def test_audit_reports_absent_columns_and_shifted_rows(spark, scratch):
+    # Made-up sheets: the returned one lacks its notes, and two of its labels slipped to each other's line.
+    provenance = [(i, f"r{i}", "text", 4.0, "SHIPPING", "LABELED") for i in range(1, 5)]
+    returned = [(1, "r1"), (2, "r3"), (3, "r2"), (4, "r4")]
+    labeled = spark.createDataFrame([(f"r{i}", "SHIPPING", "LABELED") for i in range(1, 5)], "review_id string, weak_label string, weak_label_status string")
+    paths = [os.path.join(scratch, name) for name in ("returned.csv", "provenance.csv", "labeled", "merged.csv")]
+    sheet = spark.createDataFrame([(*ids, "text", 4.0, "SHIPPING") for ids in returned], "annotation_id bigint, review_id string, cleaned_review_text string, rating double, human_label string")
+    sheets.write_sheet(sheet, paths[0])
+    sheets.write_sheet(spark.createDataFrame(provenance, PROVENANCE), paths[1])
+    spark.createDataFrame([], LABELED_REVIEWS).unionByName(labeled, allowMissingColumns=True).write.parquet(paths[2])
+    report = jobs.run_audit(spark, *paths, expected_rows=4, strict=False)
+    assert {r.check: r.violations for r in report.checks.collect()}["missing_columns"] == 1
+    assert [(r.check, r.value) for r in report.offenders.collect()] == [("missing_columns", "notes")]
+    assert sorted((r.annotation_id, r.review_id, r.pairing) for r in report.unpaired.collect()) == [(2, "r3", "shifted"), (3, "r2", "shifted")]
+    assert report.agreement.first().total == 4
+    with pytest.raises(audit.ValidationError, match="missing_columns"):
+        jobs.run_audit(spark, *paths, expected_rows=4)
+    complete = os.path.join(scratch, "complete.csv")
+    sheets.write_sheet(audit.completed(sheet), complete)
+    with pytest.raises(audit.ValidationError, match="2 rows don't match"):
+        jobs.run_audit(spark, complete, *paths[1:], expected_rows=4)
+
+
+def test_labeling_job_counts_its_rows_and_caches_nothing(spark, small, scratch, monkeypatch):
     products, reviews, _ = small
     clean = preprocess_reviews(ingest_reviews(spark.read.parquet(products), spark.read.parquet(reviews)))
-    clean_path = os.path.join(scratch, "clean")
+    clean_path, labeled_path = os.path.join(scratch, "clean"), os.path.join(scratch, "labeled")
     pub.publish(spark, clean, clean_path)
-
-    def broken(*args, **kwargs):
-        raise OSError("storage unavailable")
-
-    monkeypatch.setattr(jobs, "publish", broken)
     before = len(spark.sparkContext._jsc.getPersistentRDDs())
-    with pytest.raises(OSError):
-        jobs.run_labeling(spark, clean_path, os.path.join(scratch, "labeled"))
+    report = jobs.run_labeling(spark, clean_path, labeled_path)
+    assert report.rows == spark.read.parquet(labeled_path).count() == clean.count()
+    assert {r.weak_label_status: r.rows for r in report.status.collect()}["TOTAL"] == report.rows
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
-    assert not os.path.exists(os.path.join(scratch, "labeled"))
+
+    def loses_rows(spark, rows, path, check):
+        rows.write.mode("overwrite").parquet(path)
+        check(spark.read.parquet(path).limit(1))
+
+    monkeypatch.setattr(jobs, "publish", loses_rows)
+    with pytest.raises(jobs.JobCheckError, match="has 1 rows"):
+        jobs.run_labeling(spark, clean_path, os.path.join(scratch, "again"))
 
 
 def test_command_line_writes_a_report(spark, small, scratch):

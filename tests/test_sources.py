@@ -3,10 +3,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.plans import ingest
 from reviewlens.schemas import ANNOTATIONS
 from reviewlens.sources import publish as pub
 from reviewlens.sources import sheets
-from reviewlens.sources.parquet import MissingColumnsError, read_declared
+from reviewlens.sources.parquet import MissingColumnsError, missing_columns_by_file, read_declared
 from reviewlens.schemas import RAW_REVIEWS
 
 
@@ -104,3 +105,19 @@ def test_declared_read_rejects_missing_column_and_accepts_empty_file(spark, scra
     spark.createDataFrame([(1.0,)], "rating double").write.parquet(c)
     with pytest.raises(MissingColumnsError):
         read_declared(spark, [a, c], RAW_REVIEWS, check_files=True)
+
+
+def test_footers_are_read_wherever_spark_reads(spark, scratch, data_root):
+    """A path that only Spark's own file systems can open works, and a shard without a column is still an error."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.reviewlens.link./data", f"file://{data_root}/sf0.001")
+    conf.set("fs.viewfs.mounttable.reviewlens.link./shards", f"file://{scratch}")
+    expected = ingest.ingest_reviews(spark, f"{data_root}/sf0.001").count()
+    assert ingest.ingest_reviews(spark, "viewfs://reviewlens/data").count() == expected > 0
+    spark.createDataFrame([], RAW_REVIEWS).write.parquet(f"{scratch}/whole shard")
+    spark.createDataFrame([], RAW_REVIEWS).drop("text").write.parquet(f"{scratch}/shard without text")
+    both = ["viewfs://reviewlens/shards/whole shard", "viewfs://reviewlens/shards/shard without text"]
+    incomplete = missing_columns_by_file(spark, spark.read.parquet(*both).inputFiles(), ["rating", "text"]).collect()
+    assert [(r.missing, "without%20text" in r.path) for r in incomplete] == [(["text"], True)]
+    with pytest.raises(MissingColumnsError):
+        read_declared(spark, both, RAW_REVIEWS, check_files=True)
