@@ -97,12 +97,20 @@ def annotation_sample(
     """
     strata = quota_sample(labeled, quotas, seeds[0]).select(*SAMPLE_COLUMNS)
     extra = seeded_sample(labeled.select(*SAMPLE_COLUMNS), global_draw, seeds[1])
-    union = strata.unionByName(extra).dropDuplicates(["review_id"])
-    numbered = union.withColumn(
-        "annotation_id",
-        F.row_number().over(Window.orderBy(seeded_hash(seeds[2], F.col("review_id")), F.col("review_id"))),
-    )
-    return numbered.select(F.col("annotation_id").cast("int"), *SAMPLE_COLUMNS)
+    return numbered(strata.unionByName(extra).dropDuplicates(["review_id"]), seeds[2])
+
+
+def numbered(sample: DataFrame, seed: str = NUMBERING_SEED) -> DataFrame:
+    """A bounded sample with annotation_id in front: 1 to n by a seeded hash, which tells nothing about the rows."""
+    order = Window.orderBy(seeded_hash(seed, F.col("review_id")), F.col("review_id"))
+    return sample.select(F.row_number().over(order).cast("int").alias("annotation_id"), *sample.columns)
+
+
+def one_per_text(rows: DataFrame) -> DataFrame:
+    """Of rows with equal text, the one with the smallest review id. Only hashes and ids are shuffled to find it."""
+    text = F.sha2(F.coalesce("cleaned_review_text", F.lit("")), 256)
+    first = rows.groupBy(text.alias("text")).agg(F.min("review_id").alias("review_id")).select("review_id")
+    return rows.join(first, "review_id", "left_semi").select(*rows.columns)
 
 
 def blind_sheet(sample: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import rules as R
 from reviewlens.operators.common import attach_row
-from reviewlens.operators.weak import outcome
-from reviewlens.schemas import ABSTAIN, CONFLICT, LABELED
+from reviewlens.operators.weak import add_weak_labels, outcome
+from reviewlens.schemas import ABSTAIN, CONFLICT, LABELED, MODEL_LABELS
 
 COMPLAINT_CLASSES = [
     "FUNCTIONALITY",
@@ -177,6 +177,32 @@ def monthly_label_trend(labeled: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("reviews") / month_total)
 
 
+def complaint_surges(labeled: DataFrame) -> DataFrame:
+    """Complaints per product, class and month beside what the product's earlier months lead to expect.
+
+    Reviews are counted per product, month and outcome first. Running totals over these few rows count all
+    earlier months of a product, also those without a complaint. Reviews without a date take no part.
+    """
+    from pyspark.sql import Window
+
+    dated = labeled.where(F.col("review_date").isNotNull())
+    counts = dated.groupBy("product_id", month_of().alias("month"), outcome().alias("weak_label")).agg(F.count(F.lit(1)).alias("complaints"))
+    month = (F.year("month") * 12 + F.month("month")).cast("bigint")
+    product, label = Window.partitionBy("product_id").orderBy(month), Window.partitionBy("product_id", "weak_label").orderBy(month)
+    earlier = (Window.unboundedPreceding, -1)
+    totals = counts.select(
+        "product_id",
+        "weak_label",
+        "month",
+        "complaints",
+        F.sum("complaints").over(Window.partitionBy("product_id", "month")).alias("reviews"),
+        F.coalesce(F.sum("complaints").over(label.rangeBetween(*earlier)), F.lit(0)).alias("prior_complaints"),
+        F.coalesce(F.sum("complaints").over(product.rangeBetween(*earlier)), F.lit(0)).alias("prior_reviews"),
+    )
+    expected = F.try_divide((F.col("reviews") * F.col("prior_complaints")).cast("double"), F.col("prior_reviews"))
+    return totals.where(~F.col("weak_label").isin("NO_COMPLAINT", ABSTAIN, CONFLICT)).withColumn("expected", expected)
+
+
 def rating_label_crosstab(labeled: DataFrame) -> DataFrame:
     return labeled.groupBy("rating", outcome().alias("outcome")).agg(
         F.count(F.lit(1)).alias("reviews")
@@ -314,3 +340,24 @@ def phrase_drift(labeled: DataFrame, rules=R.DEFAULT_RULES) -> DataFrame:
     out = months.select("month", reviews, _phrase_rows(rules, "matches"))
     out = out.select("month", "r.label", "r.phrase", "r.matches", "reviews")
     return out.withColumn("share", F.col("matches") / F.col("reviews"))
+
+
+def outcome_changes(labeled: DataFrame, rules=R.DEFAULT_RULES) -> DataFrame:
+    """Each labeled review's outcome beside the one that ``rules`` give its text now."""
+    kept = labeled.select("review_id", "cleaned_review_text", "rating", outcome().alias("outcome_before"))
+    return add_weak_labels(kept, rules=rules).select("review_id", "outcome_before", outcome().alias("outcome_after"))
+
+
+def rule_change_impact(outcomes: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Reviews per outcome before and after a change of the rules, and which of the two people confirm.
+
+    ``outcomes`` has review_id, outcome_before and outcome_after; each row of the annotation sheet with a class
+    that rules can give counts, also if the sheet repeats a review.
+    """
+    pair = ["outcome_before", "outcome_after"]
+    people = sheet.where(F.col("human_label").isin(MODEL_LABELS)).select("review_id", "human_label")
+    asked = outcomes.join(people, "review_id").groupBy(*pair)
+    names = ["annotated", "confirmed_before", "confirmed_after"]
+    asked = asked.agg(F.count(F.lit(1)).alias(names[0]), *[F.count_if(F.col("human_label") == F.col(o)).alias(n) for o, n in zip(pair, names[1:])])
+    counts = outcomes.groupBy(*pair).agg(F.count(F.lit(1)).alias("reviews")).join(asked, pair, "left")
+    return counts.select(*pair, "reviews", *[F.coalesce(name, F.lit(0)).alias(name) for name in names])

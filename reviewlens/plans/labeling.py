@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlens.operators import sampling, summaries, weak
+from reviewlens.operators import phrases, sampling, summaries, weak
 from reviewlens.plans import jobs, tables
 from reviewlens.schemas import LABELED_REVIEWS
 from reviewlens.sources.parquet import read_declared
+from reviewlens.workspace import new_run_folder
 
 
 def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +96,22 @@ def hot_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month, how often each rule phrase fires over clean reviews."""
     return summaries.phrase_drift(tables.labeled_without_history(spark, data_dir))
+
+
+def complaint_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly complaints per product and class against the product's own past, to spot sudden quality problems."""
+    return summaries.complaint_surges(tables.labeled_without_history(spark, data_dir))
+
+
+def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common wordings of low-rated reviews that no rule recognizes, as candidates for new rule phrases."""
+    return phrases.phrase_candidates(tables.labeled_without_history(spark, data_dir), store=tables.stored)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reading curly apostrophes as straight ones would do to the labels; reviews that would change are written."""
+    labeled = tables.labeled_without_history(spark, data_dir)
+    changed = labeled.withColumn("cleaned_review_text", F.translate("cleaned_review_text", "\u2019", "'"))
+    outcomes = tables.stored(summaries.outcome_changes(changed))
+    outcomes.where("outcome_before <> outcome_after").write.parquet(new_run_folder(spark, "changed-outcomes"))
+    return summaries.rule_change_impact(outcomes, tables.annotations(spark, data_dir))

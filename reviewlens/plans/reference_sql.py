@@ -535,3 +535,45 @@ SELECT m.month, p.label, p.phrase,
      AND (p.min_rating IS NULL OR coalesce(l.rating >= p.min_rating OR isnan(l.rating), false))) / m.reviews AS share
 FROM months m CROSS JOIN phrases p"""
 )
+
+COMPLAINT_SURGES_SQL = (
+    _UP_TO_LABELED
+    + """,
+dated AS (SELECT *, date_trunc('month', review_date)::DATE AS month FROM labeled WHERE review_date IS NOT NULL),
+surges AS (
+  SELECT product_id, weak_label, month, count(*) AS complaints FROM dated
+  WHERE weak_label_status = 'LABELED' AND weak_label <> 'NO_COMPLAINT' GROUP BY ALL
+),
+counted AS (
+  SELECT s.*,
+    (SELECT count(*) FROM dated d WHERE d.product_id = s.product_id AND d.month = s.month) AS reviews,
+    (SELECT coalesce(sum(e.complaints), 0)::BIGINT FROM surges e
+     WHERE e.product_id = s.product_id AND e.weak_label = s.weak_label AND e.month < s.month) AS prior_complaints,
+    (SELECT count(*) FROM dated d WHERE d.product_id = s.product_id AND d.month < s.month) AS prior_reviews
+  FROM surges s
+)
+SELECT *, CASE WHEN prior_reviews > 0 THEN reviews * prior_complaints / prior_reviews END AS expected FROM counted"""
+)
+
+# Curly apostrophes count as straight ones after the change.
+RULE_CHANGE_IMPACT_SQL = (
+    _UP_TO_LABELED
+    + ",\nreread AS (SELECT * REPLACE (replace(cleaned_review_text, '’', '''') AS cleaned_review_text) FROM cleaned),\n"
+    + _LABELED.strip().replace("labeled AS", "relabeled AS", 1).replace("voted", "voted_again").replace("FROM cleaned", "FROM reread")
+    + f""",
+outcomes AS (
+  SELECT a.review_id, a.outcome AS outcome_before, b.outcome AS outcome_after
+  FROM (SELECT review_id, {_OUTCOME} AS outcome FROM labeled) a
+  JOIN (SELECT review_id, {_OUTCOME} AS outcome FROM relabeled) b USING (review_id)
+),
+asked AS (
+  SELECT outcome_before, outcome_after, count(*) AS annotated,
+    count(*) FILTER (WHERE human_label = outcome_before) AS confirmed_before,
+    count(*) FILTER (WHERE human_label = outcome_after) AS confirmed_after
+  FROM outcomes JOIN annotations USING (review_id)
+  WHERE human_label IN {_VALID_LABELS} AND human_label <> 'OTHER' GROUP BY 1, 2
+)
+SELECT outcome_before, outcome_after, reviews, coalesce(annotated, 0) AS annotated,
+  coalesce(confirmed_before, 0) AS confirmed_before, coalesce(confirmed_after, 0) AS confirmed_after
+FROM (SELECT outcome_before, outcome_after, count(*) AS reviews FROM outcomes GROUP BY 1, 2) LEFT JOIN asked USING (outcome_before, outcome_after)"""
+)

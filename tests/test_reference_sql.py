@@ -35,6 +35,8 @@ CASES = [
     (labeling.hot_products, R.HOT_PRODUCTS_SQL),
     (labeling.hot_products_monthly, R.HOT_PRODUCTS_MONTHLY_SQL),
     (labeling.phrase_drift, R.PHRASE_DRIFT_SQL),
+    (labeling.complaint_surges, R.COMPLAINT_SURGES_SQL),
+    (labeling.rule_change_impact, R.RULE_CHANGE_IMPACT_SQL),
     (training.training_set, R.TRAINING_ROWS_SQL),
     (training.heldout_ids, R.HELDOUT_IDS_SQL),
     (training.training_funnel, R.TRAINING_FUNNEL_SQL),
