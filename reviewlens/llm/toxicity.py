@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.bytetext import map_texts
 from reviewlens.llm.labelled import held_out, training_sample
 from reviewlens.llm.quality import logistic_curve
+from reviewlens.llm.storage import Scratch
 
 #: Most documents of each class that the lexicon is learned from.
 SAMPLE_PER_CLASS = 3000
@@ -32,7 +33,6 @@ STEM_LENGTHS = range(4, 13)
 LEAST_DOCUMENTS = 4
 LEAST_SHARE_LATER = 0.06
 LEAST_RATIO = 40
-MOST_CANDIDATES = 20_000
 THRESHOLD = 0.5
 
 #: Phrases in which an insulting word means a thing.
@@ -134,8 +134,7 @@ def _candidates(sample: DataFrame) -> dict[str, float]:
     ratio = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[0] + 1))
     counts = counts.agg(n(1).alias("toxic"), n(0).alias("clean")).where(F.col("toxic") >= LEAST_DOCUMENTS)
     counts = counts.withColumn("ratio", ratio).where(F.col("ratio") >= math.log(LEAST_RATIO))
-    rows = counts.orderBy(F.desc("toxic"), "stem").limit(MOST_CANDIDATES).collect()
-    return {row.stem: row.ratio for row in rows}
+    return {row.stem: row.ratio for row in counts.collect()}
 
 
 def _choose(documents: list[list[str]], candidates: dict[str, float]) -> dict[str, float]:
@@ -203,6 +202,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that aren't held out."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    lexicon = learn_lexicon(training_sample(documents, labels, "toxic", SAMPLE_PER_CLASS))
+    with Scratch() as scratch:
+        sample = training_sample(documents, labels, "toxic", SAMPLE_PER_CLASS)
+        lexicon = learn_lexicon(scratch.store(sample, "toxicity-sample"))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return score_toxicity(documents, lexicon).select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
