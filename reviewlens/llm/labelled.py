@@ -21,11 +21,12 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isNotNull() & ~held_out())
     known = known.withColumn("hash", F.xxhash64("doc_id")).withColumn("range", F.shiftright("hash", 48))
     # Counts per range of hashes show where each class is cut, so that no task ranks a whole class.
+    # There is one cut per class, fewer rows than the sample has.
     before = F.sum("n").over(Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
     counts = known.groupBy("label", "range").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
     cuts = counts.where(F.col("before") < per_class).groupBy("label").agg(F.max("range").alias("cut"))
     order = Window.partitionBy("label").orderBy("hash", "doc_id")
-    chosen = known.join(cuts, "label").where("range <= cut").withColumn("rank", F.row_number().over(order))
+    chosen = known.join(F.broadcast(cuts), "label").where("range <= cut").withColumn("rank", F.row_number().over(order))
     chosen = chosen.where(F.col("rank") <= per_class)
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
     return texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label")
