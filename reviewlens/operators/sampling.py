@@ -169,6 +169,28 @@ class SplitError(ValueError):
     """A class is too small to split."""
 
 
+def split_cuts(rows: DataFrame, fraction: float = 0.2, prefix_digits: int = 4) -> DataFrame:
+    """Per class, the last (hash, review id) of its validation rows; classes without validation rows are absent.
+
+    ``rows`` has weak_label, review_id and the hash in ``__rl_key``. Rows are counted per class and hash prefix, and
+    only the ids in the one prefix that holds the cut are sorted: with 4 hex digits about 1/65536 of a class.
+    """
+    buckets = rows.groupBy("weak_label", F.substring(_KEY, 1, prefix_digits).alias("__bucket")).agg(F.count(F.lit(1)).alias("__nb"))
+    quotas = split_quotas(buckets.groupBy("weak_label").agg(F.sum("__nb").alias("n_c")), fraction)
+    through = F.sum("__nb").over(Window.partitionBy("weak_label").orderBy("__bucket"))
+    holds_cut = (
+        buckets.withColumn("__through", through)
+        .join(quotas, "weak_label")
+        .withColumn("__take", F.col("v_c") - F.col("__through") + F.col("__nb"))
+        .where((F.col("__take") > 0) & (F.col("__take") <= F.col("__nb")))
+        .select("weak_label", "__bucket", "__take")
+    )
+    near = rows.withColumn("__bucket", F.substring(_KEY, 1, prefix_digits)).join(F.broadcast(holds_cut), ["weak_label", "__bucket"])
+    order = Window.partitionBy("weak_label").orderBy(_KEY, "review_id")
+    ranked = near.withColumn(_RANK, F.row_number().over(order)).where(F.col(_RANK) == F.col("__take"))
+    return ranked.select("weak_label", F.struct(_KEY, "review_id").alias("__cut"))
+
+
 def stratified_split(
     training: DataFrame,
     fraction: float = 0.2,
@@ -177,39 +199,15 @@ def stratified_split(
 ) -> DataFrame:
     """Exact stratified train/validation split by seeded hash: the rows plus a ``split`` column.
 
-    A class's validation rows are its ``v_c`` rows with the smallest seeded hash.  Ranking a
-    whole class in one window would put a dominant class in one task, so rows are first
-    counted per (class, hash prefix): buckets entirely below the cut are validation,
-    buckets entirely above are train, and only the one bucket per class that straddles the
-    cut is ranked.  With 4 hex digits that bucket holds about 1/65536 of the class.
+    A class's validation rows are its ``v_c`` rows with the smallest seeded hash, so one cut per class decides every
+    row where it lies: texts are neither sorted nor shuffled. Review ids must be unique.
     """
     key = seeded_hash(seed, F.col("review_id"))
-    rows = training.withColumn(_KEY, key)
-    rows = rows.withColumn("__bucket", F.substring(F.col(_KEY), 1, prefix_digits))
-    counts = rows.groupBy("weak_label").agg(F.count(F.lit(1)).alias("n_c"))
-    quotas = split_quotas(counts, fraction)
-    per_bucket = rows.groupBy("weak_label", "__bucket").agg(F.count(F.lit(1)).alias("__nb"))
-    cum_w = Window.partitionBy("weak_label").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = per_bucket.withColumn("__before", F.coalesce(F.sum("__nb").over(cum_w), F.lit(0)))
-    buckets = buckets.join(quotas.select("weak_label", "v_c"), "weak_label")
-    buckets = buckets.select(
-        "weak_label",
-        "__bucket",
-        F.when(F.col("__before") + F.col("__nb") <= F.col("v_c"), F.lit("validation"))
-        .when(F.col("__before") >= F.col("v_c"), F.lit("train"))
-        .otherwise(F.lit("straddle"))
-        .alias("__side"),
-        (F.col("v_c") - F.col("__before")).alias("__take"),
-    )
-    tagged = rows.join(buckets, ["weak_label", "__bucket"], "left")
-    rank_w = Window.partitionBy("weak_label", "__bucket").orderBy(F.col(_KEY), F.col("review_id"))
-    within = F.row_number().over(rank_w)
-    split = (
-        F.when(F.col("__side") != F.lit("straddle"), F.col("__side"))
-        .when(within <= F.col("__take"), F.lit("validation"))
-        .otherwise(F.lit("train"))
-    )
-    return tagged.select(*training.columns, split.alias("split"))
+    cuts = split_cuts(training.select("weak_label", "review_id", key.alias(_KEY)), fraction, prefix_digits)
+    cuts = cuts.select(F.col("weak_label").alias("__class"), "__cut")  # a row per class, so small enough to send around
+    tagged = training.join(F.broadcast(cuts), F.col("weak_label") == F.col("__class"), "left")
+    in_validation = F.struct(key.alias(_KEY), F.col("review_id")) <= F.col("__cut")
+    return tagged.select(*training.columns, F.when(in_validation, "validation").otherwise("train").alias("split"))
 
 
 def check_splittable(training: DataFrame, minimum: int = 2) -> None:

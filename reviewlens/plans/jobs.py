@@ -41,7 +41,7 @@ from reviewlens.schemas import (
 from reviewlens.sources import sheets
 from reviewlens.sources.parquet import read_declared
 from reviewlens.plans.tables import ScratchTables, annotations, table_path
-from reviewlens.sources.publish import _Fs, publish, recover
+from reviewlens.sources.publish import is_published, publish, recover
 from reviewlens.workspace import new_run_folder
 
 
@@ -199,7 +199,7 @@ def run_training_set(spark: SparkSession, labeled_path: str, annotations: DataFr
         holdout.assert_no_leakage(staged, held)
 
     publish(spark, trained, output_path, check=check)
-    written, checks = spark.read.parquet(output_path), reports[0]
+    written, checks = read_declared(spark, output_path, LABELED_REVIEWS), reports[0]
     return TrainingSetReport(
         written.count(),
         holdout.training_funnel(labeled, held),
@@ -229,10 +229,9 @@ def run_stages(
         labeled: lambda: run_labeling(spark, clean, labeled),
         training: lambda: run_training_set(spark, labeled, annotations, training),
     }
-    fs = _Fs(spark, work_root)
     for path, job in jobs.items():
         recover(spark, path)
-        if not fs.exists(path):
+        if not is_published(spark, path):
             job()
         if path == paths.stage(last):
             break
@@ -288,10 +287,9 @@ def incremental_preprocess(spark: SparkSession, state_root: str, new_canonical:
     winners_path, clean_path = f"{state_root}/winners", f"{state_root}/clean"
     recover(spark, winners_path)
     recover(spark, clean_path)
-    fs = _Fs(spark, state_root)
     batch = new_canonical.select(*CANONICAL_COLUMNS)
     with ScratchTables(spark) as scratch:
-        if not fs.exists(winners_path):
+        if not is_published(spark, winners_path):
             winners = scratch.store(dedup_reviews(batch))
             publish(spark, preprocess_reviews(winners, materialize=scratch.store), clean_path)
             publish(spark, winners, winners_path)

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reviewlens.sources.publish import current
 from reviewlens.workspace import new_run_folder
 
 #: Footers read at the same time; each is a short wait for storage.
@@ -54,9 +55,10 @@ def read_declared(
     """Read Parquet files or folders (globs and URIs allowed) as one table with ``schema``.
 
     ``required`` columns must exist in the data; ``check_files`` extends the check from the
-    table's footer to every file.  Files with no rows add no rows.
+    table's footer to every file.  Files with no rows add no rows.  Of a table published in
+    versions, the current one is read.
     """
-    paths = _as_list(paths)
+    paths = [current(spark, path) for path in _as_list(paths)]
     required = list(required if required is not None else schema.fieldNames())
     found = set(spark.read.parquet(*paths).columns)
     absent = [c for c in required if c not in found]

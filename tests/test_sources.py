@@ -2,8 +2,9 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reviewlens.plans import ingest
+from reviewlens.plans import ingest, jobs, tables
 from reviewlens.schemas import ANNOTATIONS
 from reviewlens.sources import publish as pub
 from reviewlens.sources import sheets
@@ -48,6 +49,69 @@ def test_rows_that_fail_their_check_are_never_published(spark, scratch):
     assert os.listdir(scratch) == ["table"]
 
 
+@pytest.fixture()
+def versioned(spark):
+    spark.conf.set(pub.VERSIONED, "true")
+    yield
+    spark.conf.unset(pub.VERSIONED)
+
+
+def test_a_stop_at_any_step_leaves_one_whole_version(spark, scratch, versioned, monkeypatch):
+    out = os.path.join(scratch, "table")
+
+    def rows():
+        return sorted(r.n for r in read_declared(spark, out, T.StructType([T.StructField("n", T.LongType())])).collect())
+
+    def numbers(n):
+        return spark.range(n).withColumnRenamed("id", "n")
+
+    def killed_while_writing(df, path):
+        df.write.parquet(path)
+        raise KeyboardInterrupt
+
+    def wrong(staged):
+        raise ValueError("wrong rows")
+
+    def refused(fs, path):
+        raise OSError("store is down")
+
+    spark.range(9).write.parquet(f"{out}/_versions/000000000001-left-by-a-killed-run")
+    assert not pub.is_published(spark, out)
+    for size in (3, 12, 5):
+        pub.publish(spark, numbers(size), out)
+        files = set(os.listdir(pub.current(spark, out)))
+        assert rows() == list(range(size)) and pub.is_published(spark, out)
+        with pytest.raises(KeyboardInterrupt):
+            pub.publish(spark, numbers(7), out, writer=killed_while_writing)
+        with pytest.raises(ValueError):
+            pub.publish(spark, numbers(7), out, check=wrong)
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(pub._Fs, "create", refused)
+            pub.publish(spark, numbers(7), out)
+        assert rows() == list(range(size)) and set(os.listdir(pub.current(spark, out))) == files
+
+
+def test_a_folder_published_by_rename_can_go_on_in_versions(spark, scratch, request):
+    out = os.path.join(scratch, "table")
+    pub.publish(spark, spark.range(4), out)
+    assert pub.current(spark, out) == out
+    request.getfixturevalue("versioned")
+    pub.publish(spark, spark.range(6), out)
+    spark.conf.unset(pub.VERSIONED)
+    assert spark.read.parquet(pub.current(spark, out)).count() == 6
+    pub.publish(spark, spark.range(2), out)
+    assert spark.read.parquet(pub.current(spark, out)).count() == 2
+
+
+def test_jobs_publish_and_read_versions(spark, scratch, data_root, versioned):
+    folder = f"{data_root}/sf0.001"
+    inputs = (f"{folder}/products.parquet", f"{folder}/reviews.parquet", tables.annotations(spark, folder), scratch)
+    first = sorted(r.review_id for r in jobs.full_refresh(spark, *inputs).collect())
+    assert first == sorted(r.review_id for r in tables.training(spark, folder).collect())
+    jobs.full_refresh(spark, *inputs)
+    assert all(len(os.listdir(f"{scratch}/{stage}/_versions")) == 1 for stage in ("canonical", "clean", "labeled", "training"))
+
+
 def test_csv_round_trip_keeps_tricky_text(spark, scratch):
     # Made-up sheet rows with quotes, commas, newlines, backslashes and padding.
     rows = [
