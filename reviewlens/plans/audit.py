@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import audit, metrics, sampling
+from reviewlens.operators import audit, metrics, prevalence, sampling
 from reviewlens.plans import jobs, tables
 from reviewlens.plans.sampling import drawn_sample
 from reviewlens.schemas import ANNOTATIONS
@@ -141,3 +141,10 @@ def annotation_sheet_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     new = read_declared(spark, tables.table_path(data_dir, "annotations_revised"), ANNOTATIONS)
     audit.unmatched_rows(old, new).write.parquet(new_run_folder(spark, "unmatched"))
     return audit.changed_labels(old, new)
+
+
+def complaint_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of all reviews truly hold each complaint; outcomes that no annotated review speaks for are written."""
+    strata = tables.stored(prevalence.annotated_strata(tables.labeled_without_history(spark, data_dir), tables.annotations(spark, data_dir)))
+    strata.where("annotated = 0").select("outcome", "reviews").write.parquet(new_run_folder(spark, "unannotated-outcomes"))
+    return prevalence.complaint_prevalence(strata)

@@ -577,3 +577,25 @@ SELECT outcome_before, outcome_after, reviews, coalesce(annotated, 0) AS annotat
   coalesce(confirmed_before, 0) AS confirmed_before, coalesce(confirmed_after, 0) AS confirmed_after
 FROM (SELECT outcome_before, outcome_after, count(*) AS reviews FROM outcomes GROUP BY 1, 2) LEFT JOIN asked USING (outcome_before, outcome_after)"""
 )
+
+COMPLAINT_PREVALENCE_SQL = (
+    _UP_TO_LABELED
+    + f""",
+asked AS (
+  SELECT review_id, min(human_label) AS human_label FROM annotations
+  WHERE human_label IN {_VALID_LABELS} GROUP BY review_id HAVING count(DISTINCT human_label) = 1
+),
+known AS (SELECT {_OUTCOME} AS outcome, human_label FROM labeled LEFT JOIN asked USING (review_id)),
+strata AS (SELECT outcome, count(*) AS size, count(human_label) AS n FROM known GROUP BY 1 HAVING n > 0),
+labels AS (SELECT unnest({_VALID_LABELS.replace("(", "[").replace(")", "]")}) AS human_label),
+parts AS (
+  SELECT l.human_label, s.size, s.n, count(k.outcome) AS hits, hits / s.n AS p,
+    CASE WHEN s.n = s.size THEN 0 WHEN s.n > 1 THEN s.size ** 2 * (1 - s.n / s.size) * p * (1 - p) / (s.n - 1) END AS variance
+  FROM labels l CROSS JOIN strata s LEFT JOIN known k ON k.outcome = s.outcome AND k.human_label = l.human_label
+  GROUP BY l.human_label, s.outcome, s.size, s.n
+)
+SELECT human_label, coalesce(sum(hits), 0)::BIGINT AS annotated_reviews, coalesce(sum(size * p), 0)::DOUBLE AS estimated_reviews,
+  sum(size * p) / sum(size) AS estimated_share,
+  CASE WHEN count(size) = count(variance) THEN sqrt(sum(variance)) END AS standard_error
+FROM labels LEFT JOIN parts USING (human_label) GROUP BY human_label"""
+)

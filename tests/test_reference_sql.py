@@ -50,6 +50,7 @@ CASES = [
     (audit.confusion_matrix, R.WEAK_CONFUSION_SQL),
     (audit.accuracy_macro_f1, R.WEAK_ACCURACY_MACRO_F1_SQL),
     (audit.phrase_agreement, R.PHRASE_AGREEMENT_SQL),
+    (audit.complaint_prevalence, R.COMPLAINT_PREVALENCE_SQL),
 ]
 
 
