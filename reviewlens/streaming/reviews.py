@@ -2,7 +2,7 @@
 
 Every new raw row is semi-joined with the static eligible product ids, made canonical and
 given its dedup ordering key (votes, content hash) and its weak-label outcome; all of that
-is stateless column expressions.  Two stateful steps follow:
+is stateless column expressions.  Two steps that remember earlier batches follow:
 
 * **Winners** (dedup and labels): a streaming aggregation keeps, per review id, the
   minimum of a struct ordered like the batch dedup (most votes, nulls last, then smallest
@@ -12,9 +12,10 @@ is stateless column expressions.  Two stateful steps follow:
   batch changes nothing).  The current table is the best emitted version per id, equal to
   a batch dedup of all input.
 * **Outcome counts**: counting needs the outcome a new winner replaces, which an
-  aggregation cannot expose, so a narrow ``applyInPandasWithState`` keeps per id only the
-  winning key and outcome and emits (old outcome, new outcome) pairs; ``foreachBatch``
-  turns them into +1/-1 deltas on small count tables, again written per batch id.
+  aggregation cannot expose.  So this stream has no state of its own: ``foreachBatch``
+  writes the best version of every id in the batch, narrow rows, under the batch id, joins
+  them with those of earlier batches and turns the changes into +1/-1 deltas on small count
+  tables, again written per batch id.
 """
 
 from __future__ import annotations
@@ -22,23 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewlens.functions.text import cleaned_text
 from reviewlens.operators.ingest import canonical_reviews, reviews_in_scope
 from reviewlens.operators.prepare import content_hash, dedup_reviews, review_time_fields
 from reviewlens.operators.weak import add_weak_labels, outcome
 from reviewlens.schemas import CANONICAL, CANONICAL_COLUMNS
-from reviewlens.streaming.keep_best import keep_best
 
-_STATE = T.StructType(
-    [
-        T.StructField("has_votes", T.BooleanType()),
-        T.StructField("votes", T.LongType()),
-        T.StructField("tie", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-    ]
-)
 VERSION = T.StructType(
     CANONICAL.fields
     + [
@@ -80,38 +71,47 @@ def winners(version_stream: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"__best.{c}").alias(c) for c in VERSION.fieldNames()])
 
 
-_CHANGE_INPUT = ["review_id", "helpful_votes", "tie", "outcome", "review_date"]
-CHANGES = T.StructType(
-    [
-        T.StructField("review_id", T.StringType()),
-        T.StructField("helpful_votes", T.LongType()),
-        T.StructField("tie", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("review_date", T.DateType()),
-        T.StructField("old_outcome", T.StringType()),
-        T.StructField("old_date", T.DateType()),
-    ]
-)
+#: The best version of an id, ordered like the batch dedup, with what the counts need of it.
+_BEST = "best struct<missing: boolean, fewer: bigint, tie: string, outcome: string, review_date: date>"
 
 
-def outcome_changes(version_stream: DataFrame) -> DataFrame:
-    """Per micro-batch, (new outcome, replaced outcome) for ids whose winner changed."""
-    narrow = version_stream.select(*_CHANGE_INPUT)
-    return narrow.groupBy("review_id").applyInPandasWithState(
-        keep_best(CHANGES.fieldNames()), CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout
+def best_versions(versions: DataFrame) -> DataFrame:
+    """(review_id, best): the preferred version of each id, without its texts."""
+    order = F.struct(
+        F.col("helpful_votes").isNull().alias("missing"),
+        F.bitwise_not(F.col("helpful_votes")).alias("fewer"),
+        "tie",
+        "outcome",
+        "review_date",
+    )
+    return versions.groupBy("review_id").agg(F.min(order).alias("best"))
+
+
+def outcome_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(new outcome, replaced outcome) of the ids whose winner changes; both inputs are ``best_versions`` rows.
+
+    ``earlier`` may have several rows of an id. Of a small batch the ids are sent to the earlier rows, which are
+    then read but not shuffled.
+    """
+    known = earlier.join(new.select("review_id"), "review_id", "left_semi")
+    old = known.groupBy("review_id").agg(F.min("best").alias("old"))
+    changed = new.join(old, "review_id", "left").where("old IS NULL OR best < old")
+    return changed.select(
+        "review_id",
+        "best.outcome",
+        "best.review_date",
+        F.col("old.outcome").alias("old_outcome"),
+        F.col("old.review_date").alias("old_date"),
     )
 
 
 def _count_deltas(emitted: DataFrame, keys: list[str]) -> DataFrame:
     """+1 for each new outcome, -1 for each replaced one, summed per key."""
-    new = emitted.filter(F.col("outcome").isNotNull()).select(
-        *[F.col(k) for k in keys], F.lit(1).cast("bigint").alias("delta")
-    )
-    old_cols = {"outcome": F.col("old_outcome"), "review_date": F.col("old_date")}
-    old = emitted.filter(F.col("old_outcome").isNotNull()).select(
-        *[old_cols.get(k, F.col(k)).alias(k) for k in keys], F.lit(-1).cast("bigint").alias("delta")
-    )
-    return new.unionByName(old).groupBy(*keys).agg(F.sum("delta").alias("delta"))
+    one = F.lit(1).cast("bigint")
+    new = F.struct("outcome", "review_date", one.alias("delta"))
+    old = F.struct(F.col("old_outcome").alias("outcome"), F.col("old_date").alias("review_date"), (-one).alias("delta"))
+    moves = emitted.select(F.inline(F.array(new, old))).where("outcome IS NOT NULL")
+    return moves.groupBy(*keys).agg(F.sum("delta").alias("delta"))
 
 
 def _previous_counts(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
@@ -162,6 +162,20 @@ class CountsWriter:
         merged.coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
 
 
+class OutcomesWriter:
+    """``foreachBatch``: keep the batch's best versions and count the outcomes that they change."""
+
+    def __init__(self, counts_path: str, count_keys: list[str] | None = None):
+        self.winners_path = f"{counts_path.rstrip('/')}-winners"
+        self.counts = CountsWriter(counts_path, count_keys)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        best_versions(batch).write.mode("overwrite").parquet(f"{self.winners_path}/batch={batch_id}")
+        kept = batch.sparkSession.read.schema(f"review_id string, {_BEST}, batch bigint").parquet(self.winners_path)
+        new, earlier = (kept.where(rows).drop("batch") for rows in (F.col("batch") == batch_id, F.col("batch") < batch_id))
+        self.counts(outcome_changes(new, earlier), batch_id)
+
+
 def start_labeling_stream(
     spark: SparkSession,
     landing: str,
@@ -191,15 +205,19 @@ def start_counts_stream(
     count_keys: list[str] | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """A restartable writer: stream -> versions -> outcome changes -> counts per batch."""
+    """A restartable writer: stream -> versions -> outcome changes -> counts per batch.
+
+    The best versions of all batches are kept beside ``counts_path``, in a folder whose name ends in ``-winners``.
+    """
     from reviewlens.streaming.sources import review_stream
 
     raw = review_stream(spark, landing, max_files_per_trigger)
     return (
-        outcome_changes(versions(raw, eligible_ids))
-        .writeStream.outputMode("update")
+        versions(raw, eligible_ids)
+        .select("review_id", "helpful_votes", "tie", "outcome", "review_date")
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(CountsWriter(counts_path, count_keys))
+        .foreachBatch(OutcomesWriter(counts_path, count_keys))
     )
 
 

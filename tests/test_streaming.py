@@ -1,5 +1,6 @@
 """Streams over files that land in several drops, with restarts, equal the batch results."""
 
+import datetime
 import os
 
 import pytest
@@ -122,3 +123,25 @@ def test_late_rows_beyond_the_bound_are_dropped(spark, scratch):
     run()
     got = {r.window_start.date().isoformat(): r.reviews for r in WS.current_windows(spark, folders.rows).collect()}
     assert got == {"1970-04-11": 3, "1970-04-10": 1}
+
+
+def test_counts_move_with_late_winners_without_python_state(spark, scratch):
+    """Made-up versions: outcomes and days follow the best version of an id over all batches, replays included."""
+    schema = "review_id string, helpful_votes bigint, tie string, outcome string, review_date date"
+    day, counts = datetime.date(2020, 1, 2), os.path.join(scratch, "counts")
+    batches = [
+        [("a", 1, "t2", "ABSTAIN", day), ("a", None, "t1", "CONFLICT", day), ("b", None, "t5", "ABSTAIN", None)],
+        [("a", 1, "t3", "CONFLICT", day), ("b", None, "t4", None, None), ("c", 0, "t1", "ABSTAIN", day)],
+        [("a", 2, "t9", "CONFLICT", day), ("b", 0, "t9", "CONFLICT", None), ("d", 0, "t1", None, day)],
+    ]
+    want = [
+        {(day, "ABSTAIN"): 1, (None, "ABSTAIN"): 1},
+        {(day, "ABSTAIN"): 2},
+        {(day, "ABSTAIN"): 1, (day, "CONFLICT"): 1, (None, "CONFLICT"): 1},
+    ]
+    writer = RS.OutcomesWriter(counts, ["review_date", "outcome"])
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            writer(spark.createDataFrame(rows, schema), number)
+            found = RS.current_counts(spark, counts).collect()
+            assert {(r.review_date, r.outcome): r.reviews for r in found} == want[number]
