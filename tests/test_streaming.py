@@ -125,7 +125,7 @@ def test_late_rows_beyond_the_bound_are_dropped(spark, scratch):
     assert got == {"1970-04-11": 3, "1970-04-10": 1}
 
 
-def test_counts_move_with_late_winners_without_python_state(spark, scratch):
+def test_counts_move_with_late_winners(spark, scratch):
     """Made-up versions: outcomes and days follow the best version of an id over all batches, replays included."""
     schema = "review_id string, helpful_votes bigint, tie string, outcome string, review_date date"
     day, counts = datetime.date(2020, 1, 2), os.path.join(scratch, "counts")
@@ -145,3 +145,12 @@ def test_counts_move_with_late_winners_without_python_state(spark, scratch):
             writer(spark.createDataFrame(rows, schema), number)
             found = RS.current_counts(spark, counts).collect()
             assert {(r.review_date, r.outcome): r.reviews for r in found} == want[number]
+
+
+def test_outcome_counts_need_no_python_per_review(spark, inputs):
+    products, rows = inputs
+    best = RS.best_versions(RS.versions(rows.drop("__pos"), eligible_products(products)))
+    changes = RS.outcome_changes(best, best.where("review_id < '8'"))
+    assert "Pandas" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert changes.count() == best.where("review_id >= '8'").count() > 0
+    assert changes.where("old_outcome IS NOT NULL").isEmpty()
