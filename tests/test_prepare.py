@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from reviewlens.operators.prepare import dedup_reviews, preprocess_reviews, prior_history, review_time_fields
+from reviewlens.operators.summaries import dedup_summary
 from reviewlens.schemas import CANONICAL
 
 CANON = "review_id string, product_id string, review_title string, review_text string, rating double, timestamp bigint, helpful_votes bigint, verified_purchase boolean"
@@ -110,3 +111,12 @@ def test_cleaning_the_cleaned_text_changes_nothing(spark):
     twice = clean_text(once, source="cleaned_review_text")
     assert twice.columns == once.columns
     assert [tuple(r) for r in twice.collect()] == [tuple(r) for r in once.collect()] == [("a", "x<br/>  y\t", "x y")]
+
+
+def test_dedup_summary_deals_out_a_hot_product_by_review(spark):
+    rows = [("p", f"r{i % 7}", i % 3 or None) for i in range(40)] + [("p", "once", None), ("p", "null", None), ("p", "null", None)]
+    reviews = spark.createDataFrame(rows, "product_id string, review_id string, helpful_votes bigint").repartition(8, "product_id")
+    summary = dedup_summary(reviews)
+    # The given partitioning, then one exchange by review and one by product.
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert [tuple(r) for r in summary.collect()] == [("p", 43, 9, 8, 34, 7)]
