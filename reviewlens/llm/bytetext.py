@@ -52,6 +52,7 @@ LINES = byte_map([0x0A], lower=False)
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 2**64, 256, dtype=np.uint64)
+_BYTE_VALUE[0] = 0  # separators add nothing to a name
 _STEP = 0x9E3779B97F4A7C13  # any odd number; its inverse below undoes one position
 _UNSTEP = pow(_STEP, -1, 2**64)
 
@@ -209,7 +210,6 @@ def _names(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK_BYTES, "right")))
         low, high = start[i], end[j - 1]
         values = _BYTE_VALUE[data[low:high]]
-        values[data[low:high] == 0] = 0
         values *= _UP.upto(high - low)[: high - low]
         at = start[i:j] - low
         names[i:j] = np.add.reduceat(values, at) * _DOWN.upto(high - low)[at]
@@ -217,13 +217,32 @@ def _names(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(names)
 
 
+_WINDOW_STEP = 0xD1342543DE82EF95
+
+
 def window_names(names: np.ndarray, length: int) -> np.ndarray:
-    """Names the run of ``length`` names that begins at each place (fewer than given)."""
-    count = max(0, len(names) - length + 1)
-    out = np.zeros(count, np.uint64)
+    """Names the run of ``length`` names that begins at each place (fewer than given).
+
+    A run's value is put together from those of its halves, so the work grows with the logarithm of ``length``.
+    """
+    if len(names) < length:
+        return np.zeros(0, np.uint64)
+    out, size = names, 1
+    for bit in bin(length)[3:]:
+        out = out[: len(out) - size] * np.uint64(pow(_WINDOW_STEP, size, 2**64)) + out[size:]
+        size *= 2
+        if bit == "1":
+            out = out[:-1] * np.uint64(_WINDOW_STEP) + names[size:]
+            size += 1
+    return mix(out)
+
+
+def run_names(names: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The same names as ``window_names`` gives, of the runs that begin at some places only."""
+    out = np.zeros(len(places), np.uint64)
     for i in range(length):
-        out *= np.uint64(0xD1342543DE82EF95)
-        out += names[i : i + count]
+        out *= np.uint64(_WINDOW_STEP)
+        out += names[places + i]
     return mix(out)
 
 
