@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.ingest import review_ids
+from reviewlens.operators.keysets import having, lacking, set_apart
 from reviewlens.operators.prepare import prior_history
 from reviewlens.plans.jobs import JobCheckError, RefreshPaths, run_labeling, run_training_set
 from reviewlens.plans.tables import ScratchTables
@@ -28,7 +29,7 @@ HISTORY = ("product_prior_review_count", "product_prior_average_rating")
 def ids_of_reviewers(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Distinct ids of the raw reviews that the listed reviewers posted; user ids compare exactly."""
     listed = reviewers.select("user_id").distinct()
-    return review_ids(reviews.join(listed, "user_id", "left_semi")).select("review_id").distinct()
+    return review_ids(having(reviews, listed, "user_id")).select("review_id").distinct()
 
 
 def _open_entries(spark: SparkSession, log: str) -> list[str]:
@@ -38,15 +39,14 @@ def _open_entries(spark: SparkSession, log: str) -> list[str]:
     return [e for e in entries if fs.exists(f"{e}/ids/_SUCCESS") and not fs.exists(f"{e}/done/_SUCCESS")]
 
 
-def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.join(ids, "review_id", "left_anti").select(*rows.columns)
-
-
 def _clean_without(clean: DataFrame, ids: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The clean table without some reviews; the history of their products is counted again."""
-    products = scratch.store(clean.join(ids, "review_id", "left_semi").select("product_id").distinct())
-    others = clean.join(products, "product_id", "left_anti").select(*CLEAN_COLUMNS)
-    redone = scratch.store(_without(clean.join(products, "product_id", "left_semi"), ids).drop(*HISTORY))
+    """The clean table without some reviews; the history of their products is counted again.
+
+    So is that of a few other products, which stays as it was.
+    """
+    products = scratch.store(having(clean, ids, "review_id").select("product_id").distinct())
+    touched, others = set_apart(clean.select(*CLEAN_COLUMNS), products, "product_id")
+    redone = scratch.store(lacking(touched, ids, "review_id").drop(*HISTORY))
     return others.unionByName(prior_history(redone).select(*CLEAN_COLUMNS))
 
 
@@ -72,25 +72,25 @@ def run_erasure(spark: SparkSession, paths: RefreshPaths, review_paths, sheet_cs
         """Those of the ids that the canonical table or the sheet still has; the other tables come from these."""
         now = published()
         known = now[canonical].select("review_id").unionByName(now[sheet_csv].select("review_id"))
-        return ids.join(known, "review_id", "left_semi")
+        return ids.join(set_apart(known, ids, "review_id")[0], "review_id", "left_semi")
 
     raw = read_declared(spark, review_paths, RAW_REVIEWS, REVIEW_REQUIRED, check_files=True)
     with ScratchTables(spark) as scratch:
-        listed = scratch.store(held(ids_of_reviewers(raw, reviewers)))
+        listed = scratch.store(held(scratch.store(ids_of_reviewers(raw, scratch.store(reviewers)))))
         if not listed.isEmpty():
             listed.write.parquet(f"{log}/erasure-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}/ids")
         entries = _open_entries(spark, log)
         if not entries:
             return 0
         ids = spark.read.schema("review_id string").parquet(*[f"{entry}/ids" for entry in entries]).distinct()
-        publish(spark, _without(published()[canonical], ids), canonical)
-        if not published()[clean].join(ids, "review_id", "left_semi").isEmpty():
+        publish(spark, lacking(published()[canonical], ids, "review_id"), canonical)
+        if not having(published()[clean], ids, "review_id").isEmpty():
             publish(spark, _clean_without(published()[clean], ids, scratch), clean)
         run_labeling(spark, clean, labeled)
-        publish(spark, _without(published()[sheet_csv], ids), sheet_csv, writer=sheets.write_sheet)
+        publish(spark, lacking(published()[sheet_csv], ids, "review_id"), sheet_csv, writer=sheets.write_sheet)
         run_training_set(spark, labeled, published()[sheet_csv], training)
         for path, rows in published().items():
-            if left := rows.join(ids, "review_id", "left_semi").count():
+            if left := having(rows, ids, "review_id").count():
                 raise JobCheckError(f"{path} still has {left} rows of erased reviewers")
         for entry in entries:
             spark.range(1).write.parquet(f"{entry}/done")
