@@ -154,3 +154,22 @@ def test_command_line_writes_a_report(spark, small, scratch):
     assert got == want and got
     with pytest.raises(SystemExit):
         find_report("no_such_report")
+
+
+def test_incremental_batch_is_computed_once(spark, scratch):
+    """Made-up reviews; a costly batch must not be read or hashed again for each step of the merge."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def batch(votes):
+        rows = [(f"r{n}", f"p{n % 3}", "t", "a review", 4.0, n, votes, True) for n in range(60)]
+        return spark.createDataFrame(rows, CANON).mapInArrow(counted, CANON)
+
+    for votes in (1, 2):
+        merged = jobs.incremental_preprocess(spark, scratch, batch(votes))
+        assert computed.value == 60 * votes
+        assert {r.helpful_votes for r in merged.collect()} == {votes}
