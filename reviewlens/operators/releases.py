@@ -11,9 +11,11 @@ TOLERANCE = 1e-9
 
 
 def _compact(field: T.StructField) -> Column:
-    """A column as it is compared: texts by their SHA-256, so that no text has to be shuffled."""
+    """A column as it is compared: texts of 16 bytes or more by half of their SHA-256, so that no long text is shuffled."""
     value = F.col(field.name)
-    return F.unhex(F.sha2(value, 256)) if isinstance(field.dataType, T.StringType) else value
+    if not isinstance(field.dataType, T.StringType):
+        return value
+    return F.when(F.octet_length(value) < 16, value.cast("binary")).otherwise(F.substring(F.unhex(F.sha2(value, 256)), 1, 16))
 
 
 def _same(field: T.StructField) -> Column:

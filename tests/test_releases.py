@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from reviewlens.operators import prevalence, releases
 
 SCHEMA = "review_id string, text string, rating double, votes bigint"
@@ -48,3 +50,13 @@ def test_prevalence_without_enough_annotations(spark):
     assert set(_prevalence(spark, labeled, [("x", "OTHER")]).values()) == {(0, 0.0, None, None)}
     assert _prevalence(spark, labeled, [("a", "OTHER"), ("c", "OTHER")])["OTHER"] == (2, 3.0, 1.0, None)
     assert _prevalence(spark, labeled, [("c", "OTHER")])["OTHER"] == (1, 1.0, 1.0, 0.0)
+
+
+def test_compared_releases_shuffle_no_long_text(spark):
+    """Made-up texts around the length from which their hashes are compared."""
+    texts = ["x" * n for n in (0, 1, 15, 16, 17, 40)]
+    old = spark.createDataFrame([(str(n), t) for n, t in enumerate(texts)] + [("n", None)], "review_id string, review_text string")
+    new = old.withColumn("review_text", F.concat("review_text", F.lit("y")))
+    assert releases.release_diff(old, old).isEmpty()
+    assert {r.review_id for r in releases.release_diff(old, new).collect()} == {str(n) for n in range(6)}
+    assert old.select(F.max(F.octet_length(releases._compact(old.schema["review_text"])))).first()[0] == 16
